@@ -12,8 +12,9 @@ from kinoscope.functions.text import trim_ws
 # or an integer without leading zeros.
 LIST_ITEM_PATTERN = r"""'[^'\\\r\n]*'|"[^"\\\r\n]*"|[+-]?(?:0|[1-9][0-9]*)"""
 # A whole bracketed literal of such items, comma separated, with an optional trailing comma.
+_GAP = r"[ \t\n\x0B\f\r]*"
 LIST_LITERAL_PATTERN = (
-    rf"^\[\s*(?:(?:{LIST_ITEM_PATTERN})(?:\s*,\s*(?:{LIST_ITEM_PATTERN}))*\s*,?)?\s*\]$"
+    rf"^\[{_GAP}(?:(?:{LIST_ITEM_PATTERN})(?:{_GAP},{_GAP}(?:{LIST_ITEM_PATTERN}))*{_GAP},?)?{_GAP}\]$"
 )
 
 

@@ -205,16 +205,27 @@ def on_time_for_day(day: Column, cutoff_days: int = 2) -> Column:
     return F.unix_micros("ingest_time") <= closes_at
 
 
-def daily_status_counts(valid: DataFrame, cutoff_days: int = 2) -> DataFrame:
-    """Per (UTC day of event_time, status): counted updates and distinct users, where a
-    row counts unless it arrived more than ``cutoff_days`` after the end of its day."""
-    on_time = valid.withColumn("__day", utc_day(F.col("event_time"))).where(on_time_for_day(F.col("__day"), cutoff_days))
-    per_user = on_time.groupBy("__day", "status", "user_id").agg(F.count(F.lit(1)).alias("u"))
-    return per_user.groupBy(F.col("__day").alias("day"), "status").agg(
+def daily_counts_of_accepted(rows: DataFrame) -> DataFrame:
+    """Per (day, status): distinct event_ids and distinct users among accepted rows.
+
+    Copies (equal event_id) may sit in different batches, so they are removed here;
+    distinct users come from one row per (day, status, user), which combines on the
+    map side."""
+    per_user = rows.dropDuplicates(["event_id"]).groupBy("day", "status", "user_id").agg(F.count(F.lit(1)).alias("u"))
+    return per_user.groupBy("day", "status").agg(
         F.sum("u").cast("long").alias("updates"), F.count(F.lit(1)).cast("long").alias("users")
     )
 
 
+def daily_status_counts(valid: DataFrame, cutoff_days: int = 2) -> DataFrame:
+    """Per (UTC day of event_time, status): counted updates and distinct users, where a
+    row counts unless it arrived more than ``cutoff_days`` after the end of its day.
+    The batch form of the streaming daily count."""
+    day = utc_day(F.col("event_time"))
+    on_time = valid.withColumn("day", day).where(on_time_for_day(F.col("day"), cutoff_days))
+    return daily_counts_of_accepted(on_time)
+
+
 def weekly_top_new_titles(valid: DataFrame, n: int = 10) -> DataFrame:
     """Per ISO week (Monday, UTC): the n titles that the most users joined that week,
     ties by mal_id. A user joins a title at their earliest valid update for it."""
