@@ -19,18 +19,11 @@ def parse_year(col: Column) -> Column:
     """Year of a date string as written (never shifted by an offset), as a double.
 
     NULL unless the trimmed text is a valid calendar date in one of the accepted
-    forms; impossible dates such as 1999-02-30 give NULL."""
+    forms; impossible dates such as 1999-02-30 give NULL. One match test and one
+    rewrite to yyyy-mm-dd (missing month or day become 01), then a strict parse."""
     text = trim_ws(col)
-    ok = text.rlike(DATE_PREFIX_PATTERN)
-    year = F.regexp_extract(text, DATE_PREFIX_PATTERN, 1).cast("int")
-    month_text = F.regexp_extract(text, DATE_PREFIX_PATTERN, 2)
-    day_text = F.regexp_extract(text, DATE_PREFIX_PATTERN, 3)
-    month = F.when(month_text == "", F.lit(1)).otherwise(month_text.cast("int"))
-    day = F.when(day_text == "", F.lit(1)).otherwise(day_text.cast("int"))
-    safe_month = F.when(ok & month.between(1, 12), month)
-    last_day = F.dayofmonth(F.last_day(F.make_date(year, safe_month, F.lit(1))))
-    valid = ok & month.between(1, 12) & (day >= 1) & (day <= last_day)
-    return F.when(valid, year.cast("double"))
+    ymd = F.regexp_replace(F.regexp_replace(text, DATE_PREFIX_PATTERN, "$1-$2-$3"), "-(?=-|$)", "-01")
+    return F.when(text.rlike(DATE_PREFIX_PATTERN), F.year(F.try_to_date(ymd, "yyyy-MM-dd")).cast("double"))
 
 
 def resolve_year(year: Column, start_date: Column) -> Column:

@@ -21,7 +21,8 @@ def finite(col: Column) -> Column:
 def parse_number(col: Column) -> Column:
     """Parse trimmed text as a double; anything that is not plainly a number is NULL."""
     text = trim_ws(col)
-    return finite(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def to_clean_double(col: Column, data_type: DataType) -> Column:

@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from kinoscope.presets import MISSING_TOKENS
 
-# White space as a Java regex class: ASCII space characters plus every Unicode
-# separator (no-break and ideographic spaces), so padding from any source is removed.
+# White space removed from both ends of text: the ASCII controls tab, line feed,
+# vertical tab, form feed and carriage return, next-line (U+0085), and every Unicode
+# space separator (U+0020, U+00A0, U+1680, U+2000-U+200A, U+202F, U+205F, U+3000)
+# plus the line and paragraph separators (U+2028, U+2029).
+WHITESPACE_CHARS = "".join(
+    map(chr, [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
+# The same set as a Java regular-expression class.
 WHITESPACE_CLASS = r"[\s\x0b\x85\p{Z}]"
-_TRIM_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def trim_ws(col: Column) -> Column:
-    """Strip leading and trailing white space, Unicode spaces and tabs included."""
-    return F.regexp_replace(col, _TRIM_PATTERN, "")
+    """Strip leading and trailing white space, Unicode spaces and tabs included.
+
+    A character-set trim, not a regular expression, so it stays cheap in codegen."""
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def null_if_token(col: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
