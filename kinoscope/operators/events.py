@@ -159,18 +159,25 @@ def title_monthly_activity(valid: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_title(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per title, any status; copies cannot
-    change it. At rsd 0.01 the sketch has 16,384 registers, so linear counting keeps
-    titles with few users within about one user. Sketches merge on the map side, so
-    a hot title costs one sketch per map partition."""
-    return events.groupBy("mal_id").agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("users_approx"))
+def approx_distinct(col: str, lg_config_k: int = 14) -> Column:
+    """Estimated number of distinct values, from a DataSketches HLL sketch.
 
+    With lgConfigK 14 the relative standard error is about 0.8%. Small groups stay in
+    the sketch's list mode, where the count is essentially exact and the partial
+    sketch shipped per map partition is a few bytes per value, not a fixed array."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("long")
 
-def daily_active_users_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users with any update per UTC day."""
+
+def approx_distinct_users_per_title(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per title, any status; copies cannot change it. Sketches
+    merge on the map side, so a hot title costs one sketch per map partition."""
+    return events.groupBy("mal_id").agg(approx_distinct("user_id", lg_config_k).alias("users_approx"))
+
+
+def daily_active_users_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users with any update per UTC day."""
     return events.groupBy(utc_day(F.col("event_time")).alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("users_approx")
+        approx_distinct("user_id", lg_config_k).alias("users_approx")
     )
 
 
