@@ -14,9 +14,10 @@ batch onto the same folders and nothing is lost or applied twice:
   into a per-title counts table (retractions, e.g. watching -> completed, are
   exact because counts come from the state, not from deltas).
 * ``daily_status_changes`` drops rows that arrive after the two-day cutoff,
-  appends accepted rows per batch, and writes each day's counts once the day has
-  closed (its cutoff lies behind the latest arrival seen); the end of the input
-  closes the remaining days.
+  appends accepted rows per batch (month partitions, sorted by day), and upserts
+  each day's counts into a (day, status) snapshot once the day has closed (its
+  cutoff lies behind the latest arrival seen); the end of the input closes the
+  remaining days.
 """
 
 from __future__ import annotations
@@ -196,13 +197,9 @@ def audience_stats_from_events(
 # ----------------------------------------------------------------------------- daily status counts
 
 
-def _days_of(spark: SparkSession, path: str) -> list:
-    try:
-        return [r["day"] for r in spark.read.parquet(path).select("day").distinct().collect()]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return []
-        raise
+def _next_version(spark: SparkSession, table: str) -> int:
+    v = latest_version(spark, table)
+    return 0 if v is None else v + 1
 
 
 def run_daily_status_changes(
@@ -212,14 +209,16 @@ def run_daily_status_changes(
     source: str | None = None,
     cutoff_days: int = 2,
     max_files_per_trigger: int | None = None,
-) -> str:
+) -> str | None:
     """Run the daily-count stream over the available input, close every day at the end of
-    the input, and return the folder of the daily table (partitioned by day).
-
-    Accepted rows are written per batch and day; a day's counts are (re)written from
-    its accepted rows, pruned to that day's partitions, so copies spread over several
-    batches still count once. The day list of a batch has one row per calendar day,
-    so it is small whatever the data volume."""
+    the input, and return the folder of the newest daily snapshot (None without input).
+
+    Accepted rows are appended per batch into month partitions, sorted by day so the
+    Parquet row-group statistics skip other days. When days close, their counts are
+    recomputed from their accepted rows (reading only their months), so copies spread
+    over several batches count once, and upserted into a snapshot table keyed by
+    (day, status) that holds one row per calendar day and status, whatever the volume.
+    Recomputing replaces whole keys, so replaying a batch after a restart is harmless."""
     output = output or job_folder(spark, "daily_status_changes")
     accepted_path, daily_path = f"{output}/accepted", f"{output}/daily"
     day_us = events.SECONDS_PER_DAY * 1_000_000
@@ -227,36 +226,38 @@ def run_daily_status_changes(
     keyed = stream.withColumn("day", events.utc_day(F.col("event_time"))).where(
         events.on_time_for_day(F.col("day"), cutoff_days)
     )
-    accepted = keyed.select("day", "status", "event_id", "user_id", "ingest_time")
+    accepted = keyed.select("day", F.trunc("day", "month").alias("month"), "status", "event_id", "user_id", "ingest_time")
     horizon: dict[str, int | None] = {"us": None}
 
-    def write_days(days: list) -> None:
-        if not days:
-            return
-        rows = spark.read.parquet(accepted_path).where(F.col("day").isin(days))
-        counts = events.daily_counts_of_accepted(rows).repartition("day")
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(daily_path)
+    def accepted_rows():
+        return spark.read.option("basePath", accepted_path).parquet(f"{accepted_path}/batch=*")
+
+    def write_counts(rows: DataFrame) -> None:
+        counts = events.daily_counts_of_accepted(rows)
+        upsert_snapshot(counts, daily_path, _next_version(spark, daily_path), ["day", "status"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # The folder is keyed by batch id, so a replay after a restart rewrites it.
-        batch.write.mode("overwrite").parquet(f"{accepted_path}/batch={batch_id}")
-        batch = spark.read.parquet(f"{accepted_path}/batch={batch_id}")
-        if horizon["us"] is None:
-            seen = spark.read.parquet(accepted_path).agg(F.max(F.unix_micros("ingest_time")).alias("h"))
-        else:
-            seen = batch.agg(F.max(F.unix_micros("ingest_time")).alias("h"))
-        latest = seen.first()["h"]
+        folder = f"{accepted_path}/batch={batch_id}"
+        batch.sortWithinPartitions("month", "day").write.mode("overwrite").partitionBy("month").parquet(folder)
+        batch = spark.read.parquet(folder)
+        source_of_horizon = accepted_rows() if horizon["us"] is None else batch
+        latest = source_of_horizon.agg(F.max(F.unix_micros("ingest_time")).alias("h")).first()["h"]
         if latest is not None:
             horizon["us"] = max(latest, horizon["us"] or latest)
         if horizon["us"] is None:
             return
-        # Days touched by this batch whose cutoff lies behind the latest arrival are final.
+        # Days touched by this batch whose cutoff lies behind the latest arrival are final;
+        # there is one row per calendar day, so the list is small whatever the volume.
         closed = (
-            batch.select("day").distinct()
+            batch.select("day", "month").distinct()
             .where((F.unix_date("day").cast("long") + 1 + cutoff_days) * F.lit(day_us) < F.lit(horizon["us"]))
             .collect()
         )
-        write_days([r["day"] for r in closed])
+        if closed:
+            months = sorted({r["month"] for r in closed})
+            days = sorted({r["day"] for r in closed})
+            write_counts(accepted_rows().where(F.col("month").isin(months) & F.col("day").isin(days)))
 
     query = (
         accepted.writeStream.outputMode("append")
@@ -266,20 +267,26 @@ def run_daily_status_changes(
         .start()
     )
     query.awaitTermination()
-    # End of input: every day not yet written is closed now.
-    written = set(_days_of(spark, daily_path))
-    write_days([d for d in _days_of(spark, accepted_path) if d not in written])
-    return daily_path
+    # End of input: every day without counts yet is closed now.
+    try:
+        rows = accepted_rows()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    done = read_snapshot(spark, daily_path)
+    if done is not None:
+        rows = rows.join(done.select("day").distinct(), "day", "left_anti")
+    if not rows.isEmpty():
+        write_counts(rows)
+    v = latest_version(spark, daily_path)
+    return f"{daily_path}/v={v}" if v is not None else None
 
 
 def daily_status_changes(spark: SparkSession, root: str, output: str | None = None, source: str | None = None) -> DataFrame:
     """Streaming count of list updates per UTC day and status with a two-day cutoff;
     the final daily table after all input."""
     daily = run_daily_status_changes(spark, root, output, source)
-    try:
-        out = spark.read.parquet(daily)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], "day date, status string, updates bigint, users bigint")
-        raise
-    return out.select(F.col("day").cast("date"), "status", "updates", "users")
+    if daily is None:
+        return spark.createDataFrame([], "day date, status string, updates bigint, users bigint")
+    return spark.read.parquet(daily).select(F.col("day").cast("date"), "status", "updates", "users")
