@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kinoscope import presets
 from kinoscope.functions import trim_ws
 from kinoscope.operators.ranking import top_k_per_group
+from kinoscope.operators.sequences import fill_forward, range_chunks, with_previous
 
 SECONDS_PER_DAY = 86400
 
@@ -240,3 +241,73 @@ def weekly_top_new_titles(valid: DataFrame, n: int = 10) -> DataFrame:
     weekly = joins.groupBy(utc_week(F.col("t")).alias("week"), "mal_id").agg(F.count(F.lit(1)).alias("new_users"))
     ranked = top_k_per_group(weekly, ["week"], n, [F.col("new_users").desc(), F.col("mal_id").asc()])
     return ranked.select("week", "rank", "mal_id", F.col("new_users").cast("long"))
+
+
+def status_transitions(valid: DataFrame) -> DataFrame:
+    """Per (from_status, to_status): how often a user moved a title from one list state to
+    another, and how many distinct users did, from consecutive valid updates of the
+    same user and title in event_time order (ties by event_id). Updates that keep the
+    state (an episode count change, say) are not moves.
+
+    The predecessor of each update comes from ``with_previous``, which splits a hot
+    (user, title) pair over several tasks; the counts then aggregate partially."""
+    paired = with_previous(
+        valid.select("user_id", "mal_id", "event_time", "event_id", "status"),
+        keys=["user_id", "mal_id"],
+        order=["event_time", "event_id"],
+        values=["status"],
+    )
+    moves = paired.where(F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status")))
+    per_user = moves.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status"), "user_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_user.groupBy("from_status", "to_status").agg(
+        F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).cast("long").alias("users")
+    )
+
+
+def activity_sessions(valid: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Per user, sessions of list updates: a new session starts when more than
+    ``gap_minutes`` of event time pass after the previous update (in event_time order,
+    ties by event_id). One row per session with its first and last update time, its
+    updates and its length in seconds.
+
+    Each update learns its predecessor (``with_previous``), marks a session start when
+    the pause is long enough, and takes the latest start at or before it
+    (``fill_forward``); both work on one checkpointed range chunking that splits a
+    very active user over several tasks. The final
+    count per (user, session start) aggregates partially."""
+    gap_us = gap_minutes * 60 * 1_000_000
+    order = ["user_id", "event_time", "event_id"]
+    chunked = range_chunks(valid.select(*order), order)
+    paired = with_previous(
+        chunked,
+        keys=["user_id"],
+        order=["event_time", "event_id"],
+        values=["event_time"],
+    )
+    pause = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
+    starts = paired.withColumn(
+        "start", F.when(F.col("prev_event_time").isNull() | (pause > F.lit(gap_us)), F.col("event_time"))
+    )
+    filled = fill_forward(starts, ["user_id"], ["event_time", "event_id"], "start", "session_start")
+    sessions = filled.drop("__chunk").groupBy("user_id", "session_start").agg(
+        F.max("event_time").alias("session_end"), F.count(F.lit(1)).cast("long").alias("updates")
+    )
+    length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000)
+    return sessions.select("user_id", "session_start", "session_end", "updates", length.alias("duration_seconds"))
+
+
+def activity_sessions_by_window(valid: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The same sessions from Spark's session windows: simpler, but every update of a
+    user meets in one task, so it suits feeds without very active users. A session
+    window of gap g splits at a pause of g or more; one extra microsecond makes it
+    split only at pauses of more than g."""
+    gap = f"{gap_minutes} minutes 1 microsecond"
+    sessions = valid.groupBy("user_id", F.session_window("event_time", gap).alias("w")).agg(
+        F.min("event_time").alias("session_start"),
+        F.max("event_time").alias("session_end"),
+        F.count(F.lit(1)).cast("long").alias("updates"),
+    )
+    length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000)
+    return sessions.select("user_id", "session_start", "session_end", "updates", length.alias("duration_seconds"))

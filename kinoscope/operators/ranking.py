@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinoscope.operators.sequences import CHUNK, range_chunks
+
 
 def _order_columns(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
@@ -15,23 +17,22 @@ def _order_columns(order: Sequence[Column | str]) -> list[Column]:
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Add a 1-based position in the given sort order without a single-task window.
 
-    The rows are range-partitioned by the sort (one shuffle); each partition numbers
-    its own rows, and the partition sizes (one small row per partition) give each
-    partition's offset. Ties keep distinct consecutive positions."""
+    The rows are range-partitioned by the sort (one shuffle, checkpointed so both
+    passes below see the same chunks); each chunk numbers its own rows, and the chunk
+    sizes (one small row per chunk) give each chunk's offset. Ties keep distinct
+    consecutive positions."""
     keys = _order_columns(order)
-    sorted_df = df.orderBy(*keys).withColumn("__part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*keys))
-    )
-    sizes = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    chunked = range_chunks(df, keys)
+    local = chunked.withColumn("__local", F.row_number().over(Window.partitionBy(CHUNK).orderBy(*keys)))
+    sizes = chunked.groupBy(CHUNK).agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
+        CHUNK,
+        (F.sum("__n").over(Window.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
     )
     return (
-        local.join(F.broadcast(offsets), "__part")
+        local.join(F.broadcast(offsets), CHUNK)
         .withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__local")).cast("long"))
-        .drop("__part", "__local", "__offset")
+        .drop(CHUNK, "__local", "__offset")
     )
 
 

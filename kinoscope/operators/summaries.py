@@ -126,11 +126,19 @@ def yearly_summary(view: DataFrame) -> DataFrame:
     )
 
 
-def moving_average(df: DataFrame, order: str, cols: Sequence[str], size: int = 3, suffix: str = "_ma3") -> DataFrame:
+def moving_average(
+    df: DataFrame,
+    order: str,
+    cols: Sequence[str],
+    size: int = 3,
+    suffix: str = "_ma3",
+    partition: Sequence[str] = (),
+) -> DataFrame:
     """Trailing mean over this row and the ``size - 1`` preceding rows (rows, not a time
-    range); NULLs are skipped. Meant for aggregated series (one row per period), so the
-    single ordered window sees one row per period, never row-level data."""
-    w = Window.orderBy(order).rowsBetween(-(size - 1), 0)
+    range) of the same ``partition`` series; NULLs are skipped. Meant for aggregated
+    series (one row per period), so each ordered window sees one row per period,
+    never row-level data."""
+    w = Window.partitionBy(*partition).orderBy(order).rowsBetween(-(size - 1), 0)
     return df.withColumns({f"{c}{suffix}": F.avg(F.col(c).cast("double")).over(w) for c in cols})
 
 
@@ -142,6 +150,29 @@ def yearly_trend(view: DataFrame) -> DataFrame:
     )
 
 
+def genre_yearly_trend(view: DataFrame) -> DataFrame:
+    """Per (genre, known year): titles listing the genre (a repeat within a title counts
+    once) and their mean score, with trailing three-row moving averages along each
+    genre's years. The per-title explode is bounded by the title's own list, and the
+    windows run over the aggregated (genre, year) series."""
+    per_title = view.where(F.col("year_clean").isNotNull()).select(
+        "year_clean", "score", F.explode(F.array_distinct("genres_list")).alias("genre")
+    )
+    yearly = per_title.groupBy("genre", "year_clean").agg(
+        F.count(F.lit(1)).alias("titles"), F.avg("score").alias("avg_score")
+    )
+    return moving_average(yearly, "year_clean", ["titles", "avg_score"], partition=["genre"]).select(
+        "genre", "year_clean", "titles", "avg_score", "titles_ma3", "avg_score_ma3"
+    )
+
+
+def studio_tier_summary(view: DataFrame) -> DataFrame:
+    """Titles, scored titles and mean score with and without a top-tier studio."""
+    return view.groupBy("Top_Tier_Studio_Flag").agg(
+        F.count(F.lit(1)).alias("titles"), F.count("score").alias("scored_titles"), F.avg("score").alias("avg_score")
+    )
+
+
 def era_binge_matrix(view: DataFrame) -> DataFrame:
     """Titles and mean score for each (release era, binge category) pair present."""
     return view.groupBy("Release_Era", "Binge_Category").agg(

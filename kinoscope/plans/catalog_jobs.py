@@ -213,6 +213,16 @@ def yearly_trend(spark: SparkSession, root: str) -> DataFrame:
     return summaries.yearly_trend(default_view(spark, root))
 
 
+def genre_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Titles and mean score per genre and year, with per-genre moving averages."""
+    return summaries.genre_yearly_trend(default_view(spark, root))
+
+
+def studio_tier_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Titles, scored titles and mean score by top-tier studio flag."""
+    return summaries.studio_tier_summary(default_view(spark, root))
+
+
 def top_genres(spark: SparkSession, root: str, n: int = presets.TOP_N) -> DataFrame:
     """The n most frequent genres of the default view."""
     return summaries.top_items(genre_counts(spark, root), "genre", n)

@@ -62,6 +62,16 @@ def title_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
     return events.title_monthly_activity(events.valid_events(_events(spark, root)))
 
 
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How often users moved titles between list states, per (from, to) pair."""
+    return events.status_transitions(events.valid_events(_events(spark, root)))
+
+
+def user_activity_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Per user, update sessions split by pauses of more than ``gap_minutes``."""
+    return events.activity_sessions(events.valid_events(_events(spark, root)), gap_minutes)
+
+
 def approx_distinct_users_per_title(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users per title."""
     return events.approx_distinct_users_per_title(_events(spark, root))
