@@ -311,3 +311,21 @@ def activity_sessions_by_window(valid: DataFrame, gap_minutes: int = 30) -> Data
     )
     length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000)
     return sessions.select("user_id", "session_start", "session_end", "updates", length.alias("duration_seconds"))
+
+
+def drop_progress(state: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Per title with users whose current entry is 'dropped': those users, the mean
+    number of episodes they had seen, and that mean as a share of the title's episode
+    count (NULL when the count is unknown or zero).
+
+    The title's episode count is the same for all its users, so the mean share is the
+    mean seen divided by the count: the states aggregate first (partially, so a hot
+    title ships one partial row per map partition) and only the per-title result meets
+    the one-row-per-title episode table."""
+    dropped = state.where(F.col("status") == F.lit("dropped")).groupBy("mal_id").agg(
+        F.count(F.lit(1)).cast("long").alias("dropped_users"),
+        F.avg("episodes_seen").alias("avg_episodes_seen"),
+    )
+    joined = dropped.join(episodes.select("mal_id", "episodes"), "mal_id", "left")
+    share = F.when(F.col("episodes") > 0, F.col("avg_episodes_seen") / F.col("episodes"))
+    return joined.select("mal_id", "episodes", "dropped_users", "avg_episodes_seen", share.alias("avg_share_seen"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.operators import changes, events
+from kinoscope.operators import changes, events, features
 from kinoscope.operators.joins import KeyViolationError
 from kinoscope.session import job_folder
 from kinoscope.sources import read_table, read_tables
@@ -72,6 +72,17 @@ def user_activity_sessions(spark: SparkSession, root: str, gap_minutes: int = 30
     return events.activity_sessions(events.valid_events(_events(spark, root)), gap_minutes)
 
 
+def drop_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How far users who dropped a title had got: per title, dropped users and the mean
+    episodes seen, also as a share of the title's episodes. The title export must hold
+    each title once."""
+    t = read_tables(spark, root, ["details", "list_events"])
+    changes.assert_unique_titles(t["details"])
+    episodes = features.prepare_details(t["details"]).select("mal_id", "episodes")
+    state = events.latest_state(events.valid_events(t["list_events"]))
+    return events.drop_progress(state, episodes)
+
+
 def approx_distinct_users_per_title(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users per title."""
     return events.approx_distinct_users_per_title(_events(spark, root))

@@ -239,3 +239,30 @@ def test_catalog_upsert_latest_change_wins(spark):
     )
     got = {r["mal_id"]: r["title"] for r in changes.catalog_upsert(details, feed).collect()}
     assert got == {1: "new", 3: "T2"}
+
+
+def test_drop_progress_against_brute_force(spark):
+    # (user, title, status, episodes_seen): title 3 has no export row, title 4 has zero
+    # episodes, one dropped entry has no episode count.
+    state = spark.createDataFrame(
+        [
+            (1, 1, "dropped", 3),
+            (2, 1, "dropped", 6),
+            (3, 1, "watching", 12),
+            (4, 1, "dropped", None),
+            (1, 2, "completed", 24),
+            (5, 3, "dropped", 2),
+            (6, 4, "dropped", 1),
+        ],
+        "user_id bigint, mal_id bigint, status string, episodes_seen int",
+    )
+    episodes = spark.createDataFrame([(1, 12.0), (2, 24.0), (4, 0.0)], "mal_id bigint, episodes double")
+    got = sorted(tuple(r) for r in events.drop_progress(state, episodes).collect())
+    assert got == [(1, 12.0, 3, 4.5, 4.5 / 12.0), (3, None, 1, 2.0, None), (4, 0.0, 1, 1.0, None)]
+
+
+def test_drop_progress_job_needs_unique_titles(spark, odd_root):
+    from kinoscope.plans import event_jobs
+
+    with pytest.raises(joins.KeyViolationError):
+        event_jobs.drop_progress(spark, odd_root)
