@@ -267,7 +267,9 @@ def run_daily_status_changes(
         .start()
     )
     query.awaitTermination()
-    # End of input: every day without counts yet is closed now.
+    # End of input: every day without counts yet is closed now. Days still open at the
+    # horizon may have been closed this way by an earlier run and got rows since, so
+    # they are recounted too (a few days at most).
     try:
         rows = accepted_rows()
     except Exception as exc:
@@ -276,7 +278,12 @@ def run_daily_status_changes(
         raise
     done = read_snapshot(spark, daily_path)
     if done is not None:
-        rows = rows.join(done.select("day").distinct(), "day", "left_anti")
+        pending = F.col("__done").isNull()
+        if horizon["us"] is not None:
+            still_open = (F.unix_date("day").cast("long") + 1 + cutoff_days) * F.lit(day_us) >= F.lit(horizon["us"])
+            pending = pending | still_open
+        written = done.select("day").distinct().withColumn("__done", F.lit(True))
+        rows = rows.join(written, "day", "left").where(pending).drop("__done")
     if not rows.isEmpty():
         write_counts(rows)
     v = latest_version(spark, daily_path)

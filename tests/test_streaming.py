@@ -62,3 +62,26 @@ def test_upsert_snapshot_is_idempotent(spark, scratch):
     assert not list_state.upsert_snapshot(v1, table, 1, ["k"])
     got = sorted(tuple(r) for r in list_state.read_snapshot(spark, table).collect())
     assert got == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_daily_stream_resumes_and_recounts_open_days(spark, scratch):
+    import datetime as dt
+
+    from kinoscope.sources.schemas import LIST_EVENTS
+
+    day = dt.datetime(2024, 1, 10)
+
+    def update(event_id, user_id, hour):
+        t = day + dt.timedelta(hours=hour)
+        return (event_id, user_id, 7, "watching", None, 1, False, t, t + dt.timedelta(minutes=5), "web")
+
+    src = f"{scratch}/src"
+    out = f"{scratch}/daily_resume"
+    # The first run ends while the day is still open and closes it with one update; the
+    # rerun resumes, sees a second on-time update for the same day and must recount it.
+    spark.createDataFrame([update(1, 1, 10)], LIST_EVENTS).write.mode("overwrite").parquet(f"{src}/f0")
+    list_state.run_daily_status_changes(spark, scratch, out, source=f"{src}/*")
+    spark.createDataFrame([update(2, 2, 12)], LIST_EVENTS).write.mode("overwrite").parquet(f"{src}/f1")
+    daily = list_state.run_daily_status_changes(spark, scratch, out, source=f"{src}/*")
+    got = sorted(tuple(r) for r in spark.read.parquet(daily).select("status", "updates", "users").collect())
+    assert got == [("watching", 2, 2)]
