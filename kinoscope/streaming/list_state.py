@@ -241,8 +241,14 @@ def run_daily_status_changes(
         folder = f"{accepted_path}/batch={batch_id}"
         batch.sortWithinPartitions("month", "day").write.mode("overwrite").partitionBy("month").parquet(folder)
         batch = spark.read.parquet(folder)
-        source_of_horizon = accepted_rows() if horizon["us"] is None else batch
-        latest = source_of_horizon.agg(F.max(F.unix_micros("ingest_time")).alias("h")).first()["h"]
+        # Each batch records its latest arrival (one row, keyed by batch id), so a restarted
+        # run learns the horizon from these records instead of scanning all accepted rows.
+        latest = batch.agg(F.max(F.unix_micros("ingest_time")).alias("h")).first()["h"]
+        spark.createDataFrame([(batch_id, latest)], "batch long, h long").write.mode("overwrite").parquet(
+            f"{output}/_horizon/batch={batch_id}"
+        )
+        if horizon["us"] is None:
+            latest = spark.read.parquet(f"{output}/_horizon").agg(F.max("h").alias("h")).first()["h"]
         if latest is not None:
             horizon["us"] = max(latest, horizon["us"] or latest)
         if horizon["us"] is None:
