@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm import bpe, quality_rules, simhash
+from kinoscope.llm import bpe, quality_rules, repeated_text, simhash
 from kinoscope.llm.text import read_documents
 
 
@@ -36,3 +36,10 @@ def document_tokens(spark: SparkSession, root: str, rank_file: str | None = None
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document repeat earlier 20-word passages, and a digest of the rest."""
+    rows = repeated_text.repeated_words(read_documents(spark, root), length=20)
+    kept = F.when(F.col("kept_text").isNull(), F.lower(F.hex("digest"))).otherwise(F.sha2("kept_text", 256))
+    return rows.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
