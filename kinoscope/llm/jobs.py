@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm import bpe, quality_rules, repeated_text, simhash
-from kinoscope.llm.text import read_documents
+from kinoscope.llm import bpe, quality_rules, repeated_text, simhash, source_mix, vector_search
+from kinoscope.llm.text import read_documents, read_table
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +43,15 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     rows = repeated_text.repeated_words(read_documents(spark, root), length=20)
     kept = F.when(F.col("kept_text").isNull(), F.lower(F.hex("digest"))).otherwise(F.sha2("kept_text", 256))
     return rows.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def source_order(spark: SparkSession, root: str) -> DataFrame:
+    """The place of each document in a mix of all sources by the square root of their sizes."""
+    return source_mix.mix(read_documents(spark, root))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five rows with the highest inner products for every fiftieth embedding."""
+    rows = read_table(spark, root, "embeddings")
+    rows = rows.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(rows, F.col("vec_id") % 50 == 0, k=5)
