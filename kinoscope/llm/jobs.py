@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm import bpe, quality_rules, repeated_text, simhash, source_mix, vector_search
+from kinoscope.llm import bpe, quality_rules, repeated_text, simhash, source_mix, text_scores, toxicity, vector_search
 from kinoscope.llm.text import read_documents, read_table
 
 
@@ -55,3 +55,24 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "embeddings")
     rows = rows.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
     return vector_search.top_k(rows, F.col("vec_id") % 50 == 0, k=5)
+
+
+def _fold(folds: int):
+    """A fixed fold of each document, from its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log probability under word frequencies and under the byte model, both
+    learned from six sevenths of the documents."""
+    return text_scores.score(read_documents(spark, root), _fold(7) == 2)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity; a fifth of the documents is held out from learning."""
+    docs = read_documents(spark, root).select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    model = toxicity.fit(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )
