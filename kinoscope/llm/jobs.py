@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinoscope.llm import bpe, quality_rules, repeated_text, simhash, source_mix, text_scores, toxicity, vector_search
+from kinoscope.llm import (
+    bpe,
+    quality_rules,
+    repeated_text,
+    simhash,
+    source_mix,
+    text_scores,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from kinoscope.llm.text import read_documents, read_table
 
 
@@ -76,3 +86,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     )
+
+
+def document_token_counts(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
+    """Each document's token count before and after contact details are replaced."""
+    return token_counts.edited_counts(read_documents(spark, root), bpe.read_ranks(rank_file))

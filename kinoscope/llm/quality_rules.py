@@ -160,4 +160,7 @@ def keep_passing(docs: DataFrame, policy: Policy = STANDARD, text_col: str = "te
 
     The verdict is computed beside each row, so nothing is shuffled and repeated ids are safe."""
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
-    return ledger(row, "row", "text").where(passes(policy)).select("row.*")
+    # A filter on the verdict alone would be pushed below the measurements, which then ran once
+    # per mention. It cannot pass a row number that it reads itself.
+    judged = ledger(row, "row", "text").select("row", passes(policy).alias("kept"), F.monotonically_increasing_id().alias("n"))
+    return judged.where("kept AND n >= 0").select("row.*")

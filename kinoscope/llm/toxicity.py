@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 FIT_ROWS = 20_000
 MAX_STEMS = 2_000
-MIN_TOXIC_TEXTS = 5
+MIN_TOXIC_TEXTS = 3
 MAX_CACHED_WORDS = 300_000
 EDGES = "\"'([{<*_-.,;:!?)]}>|#%$&"
 
