@@ -5,10 +5,9 @@ built whole. Each suffix is named by a prefix of variable length: up to the end
 six-word run with the smallest hash among its first 20 words. Equal 20-word sequences have
 equal such runs, so they meet in one group. Runs that one document alone has are leaves and
 stop there. Each remaining group gets its suffixes' texts and builds its own subtree, held
-as sorted suffixes with the common prefixes of neighbours. A group that many documents
-share is divided by longer prefixes, up to the whole sequence, until it fits. Equal
-contexts are reduced to the earliest one before they are shuffled, so a passage that a
-third of the documents have costs its group one row.
+as sorted suffixes with the common prefixes of neighbours. Where more than ``CROWD``
+documents share a run, the prefix is the whole sequence: one deep node, of which only the
+earliest place matters. That is found by aggregation, so no task gets such a group.
 
 Earlier means a smaller document id, then an earlier start. Exact copies are settled by a
 digest. NULL and empty texts have no words and stay as they are. Rows that repeat an id
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from kinoscope.session import checkpoint_root
 
 RUN_WORDS = 6
-CROWD = 1000
+CROWD = 500
 ROWS_PER_BATCH = 500
 
 
@@ -67,17 +66,17 @@ class Windows:
         repeated[np.unique(self.whole, return_index=True)[1]] = False
         return repeated
 
-    def entries(self, shared: np.ndarray, crowded: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(group, first window, last window)`` of everything that other texts may have too.
-        Windows of a crowded run stand alone, named by all their words."""
+    def entries(self, shared: np.ndarray, crowded: np.ndarray) -> Iterator[tuple[int, int, int, bool]]:
+        """``(group, first window, last window, is crowded)`` of everything that other texts may
+        have too. Windows of a crowded run stand alone, named by all their words."""
         in_crowd = np.isin(self.run, crowded)
         for i in np.flatnonzero(np.isin(self.run, shared)).tolist():
             a, b = int(self.first[i]), int(self.last[i])
             if in_crowd[i]:
                 for s in range(a, b + 1):
-                    yield int(self.whole[s].view(np.int64)), s, s
+                    yield int(self.whole[s].view(np.int64)), s, s, True
             else:
-                yield int(self.run[i]), a, b
+                yield int(self.run[i]), a, b, False
 
 
 def later_windows(contexts: list[tuple[int, int, str]], length: int) -> list[int]:
@@ -123,19 +122,24 @@ def _profile(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_words long, digest binary, repeats_itself boolean, runs array<long>")
 
 
-def _contexts(texts: DataFrame, length: int) -> DataFrame:
-    """The words around every shared run, one row per document and run."""
+def _places(texts: DataFrame, length: int, crowded: bool) -> DataFrame:
+    """Where texts have shared runs: with the words around them, or for crowded ones with a
+    second hash of the window. Windows that start earlier in the same text are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_BATCH):
                 rows: list[tuple] = []
-                for doc, text, shared, crowded in zip(*[c.to_pylist() for c in batch.slice(at, ROWS_PER_BATCH).columns]):
-                    if not shared:
+                for doc, text, shared, crowd in zip(*[c.to_pylist() for c in batch.slice(at, ROWS_PER_BATCH).columns]):
+                    if not (crowd if crowded else shared):
                         continue
                     words = text.split()
-                    for group, a, b in Windows(words, length).entries(np.array(shared), np.array(crowded, np.int64)):
-                        rows.append((group, doc, a, b" ".join(words[a : b + length])))
+                    w = Windows(words, length)
+                    new = np.r_[0, np.cumsum(~w.repeated_here())]
+                    for group, a, b, is_crowded in w.entries(np.array(shared), np.array(crowd, np.int64)):
+                        if is_crowded == crowded and new[b + 1] > new[a]:
+                            context = b" ".join(words[a : b + length])
+                            rows.append((group, doc, a, xxhash.xxh64_digest(context) if crowded else context))
                 kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["group", "doc_id", "start", "context"])
 
@@ -143,14 +147,14 @@ def _contexts(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _subtrees(groups: DataFrame, length: int) -> DataFrame:
-    """``(doc_id, start, later)`` for the contexts of each group."""
+    """``(doc_id, start, later)`` for the contexts of each group that repeat something."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple[int, int, int]] = []
             for members in batch.column(0):
                 contexts = [(m["doc_id"], m["start"], m["context"].decode("utf-8", "surrogateescape")) for m in members.as_py()]
-                out += [(c[0], c[1], bits) for c, bits in zip(contexts, later_windows(contexts, length))]
+                out += [(c[0], c[1], bits) for c, bits in zip(contexts, later_windows(contexts, length)) if bits]
             kinds = [pa.int64(), pa.int32(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(kinds)], ["doc_id", "start", "later"])
 
@@ -164,14 +168,14 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_PER_BATCH):
                 ids, removed, kept = [], [], []
-                for doc, text, shared, crowded, firsts in zip(*[c.to_pylist() for c in batch.slice(at, ROWS_PER_BATCH).columns]):
+                for doc, text, shared, crowded, found in zip(*[c.to_pylist() for c in batch.slice(at, ROWS_PER_BATCH).columns]):
                     words = text.split()
                     w = Windows(words, length)
                     later = w.repeated_here()
-                    # A group answers for the earliest document with a context; in all others it repeats.
-                    decided = {f["start"]: f["later"] for f in firsts or ()}
-                    for _, a, b in w.entries(np.array(shared or [], np.int64), np.array(crowded or [], np.int64)):
-                        bits = decided.get(a, -1)
+                    # Subtrees name what repeats; of a crowded window only the earliest place is named.
+                    decided = {f["start"]: f["later"] for f in found or ()}
+                    for _, a, b, is_crowded in w.entries(np.array(shared or [], np.int64), np.array(crowded or [], np.int64)):
+                        bits = decided.get(a, int(is_crowded))
                         for s in range(a, b + 1):
                             later[s] |= bits >> (s - a) & 1 == 1
                     change = np.zeros(len(words) + 1, np.int64)
@@ -183,7 +187,7 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
                     kept.append(b" ".join([words[i] for i in np.flatnonzero(stays).tolist()]))
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_removed", "kept"])
 
-    return texts.select("doc_id", "text", "shared", "crowded", "firsts").mapInArrow(run, "doc_id long, n_removed long, kept binary")
+    return texts.select("doc_id", "text", "shared", "crowded", "found").mapInArrow(run, "doc_id long, n_removed long, kept binary")
 
 
 def repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,10 +213,12 @@ def repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_id", te
     work = shared.join(own, "doc_id", "full").join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     texts = docs.join(work.hint("merge"), "doc_id").checkpoint()
 
-    earliest = _contexts(texts, length).groupBy("group", "context").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    members = earliest.groupBy("group").agg(F.collect_list(F.struct("first.doc_id", "first.start", "context")).alias("members"))
-    decided = _subtrees(members, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "later")).alias("firsts"))
-    cut = _cut(texts.join(decided, "doc_id", "left"), length).where("n_removed > 0").dropDuplicates(["doc_id"])
+    groups = _places(texts, length, crowded=False).groupBy("group").agg(F.collect_list(F.struct("doc_id", "start", "context")).alias("members"))
+    repeats = _subtrees(groups.where(F.size("members") > 1), length)
+    nodes = _places(texts, length, crowded=True).groupBy("group", "context").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    found = repeats.union(nodes.select("first.doc_id", "first.start", F.lit(0).cast("long")))
+    found = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "later")).alias("found"))
+    cut = _cut(texts.join(found, "doc_id", "left"), length).where("n_removed > 0").dropDuplicates(["doc_id"])
 
     rows = profile.select("doc_id", "n_words", "digest").join(firsts, "digest").join(cut, "doc_id", "left")
     copy = (F.col("doc_id") != F.col("first_id")) & (F.col("n_words") >= length)
