@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from kinoscope.session import checkpoint_root
 RUN_WORDS = 6
 CROWD = 500
 ROWS_PER_BATCH = 500
+PLACES_AT_ONCE = 20_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -122,26 +124,50 @@ def _profile(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_words long, digest binary, repeats_itself boolean, runs array<long>")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The texts compressed one by one, as they are shuffled and stored from here on."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(3).compress
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_PER_BATCH):
+                part = batch.slice(at, ROWS_PER_BATCH)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([pack(t.as_py() or b"") for t in part.column(1)], pa.binary())], ["doc_id", "text"])
+
+    return docs.mapInArrow(run, "doc_id long, text binary")
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch whose second column holds packed texts."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for at in range(0, batch.num_rows, ROWS_PER_BATCH):
+        for doc, text, *rest in zip(*[c.to_pylist() for c in batch.slice(at, ROWS_PER_BATCH).columns]):
+            yield doc, unpack(text), *rest
+
+
 def _places(texts: DataFrame, length: int, crowded: bool) -> DataFrame:
     """Where texts have shared runs: with the words around them, or for crowded ones with a
     second hash of the window. Windows that start earlier in the same text are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        pack = lambda rows: pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["group", "doc_id", "start", "context"])
+        rows: list[tuple] = []
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_PER_BATCH):
-                rows: list[tuple] = []
-                for doc, text, shared, crowd in zip(*[c.to_pylist() for c in batch.slice(at, ROWS_PER_BATCH).columns]):
-                    if not (crowd if crowded else shared):
-                        continue
-                    words = text.split()
-                    w = Windows(words, length)
-                    new = np.r_[0, np.cumsum(~w.repeated_here())]
-                    for group, a, b, is_crowded in w.entries(np.array(shared), np.array(crowd, np.int64)):
-                        if is_crowded == crowded and new[b + 1] > new[a]:
-                            context = b" ".join(words[a : b + length])
-                            rows.append((group, doc, a, xxhash.xxh64_digest(context) if crowded else context))
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], ["group", "doc_id", "start", "context"])
+            for doc, text, shared, crowd in _unpacked(batch):
+                if not (crowd if crowded else shared):
+                    continue
+                words = text.split()
+                w = Windows(words, length)
+                new = np.r_[0, np.cumsum(~w.repeated_here())]
+                for group, a, b, is_crowded in w.entries(np.array(shared), np.array(crowd, np.int64)):
+                    if is_crowded == crowded and new[b + 1] > new[a]:
+                        context = b" ".join(words[a : b + length])
+                        rows.append((group, doc, a, xxhash.xxh64_digest(context) if crowded else context))
+                if len(rows) >= PLACES_AT_ONCE:
+                    yield pack(rows)
+                    rows = []
+        yield pack(rows)
 
     return texts.select("doc_id", "text", "shared", "crowded").mapInArrow(run, "group long, doc_id long, start int, context binary")
 
@@ -166,26 +192,25 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_PER_BATCH):
-                ids, removed, kept = [], [], []
-                for doc, text, shared, crowded, found in zip(*[c.to_pylist() for c in batch.slice(at, ROWS_PER_BATCH).columns]):
-                    words = text.split()
-                    w = Windows(words, length)
-                    later = w.repeated_here()
-                    # Subtrees name what repeats; of a crowded window only the earliest place is named.
-                    decided = {f["start"]: f["later"] for f in found or ()}
-                    for _, a, b, is_crowded in w.entries(np.array(shared or [], np.int64), np.array(crowded or [], np.int64)):
-                        bits = decided.get(a, int(is_crowded))
-                        for s in range(a, b + 1):
-                            later[s] |= bits >> (s - a) & 1 == 1
-                    change = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(change, np.flatnonzero(later), 1)
-                    np.add.at(change, np.flatnonzero(later) + length, -1)
-                    stays = np.cumsum(change)[:-1] == 0
-                    ids.append(doc)
-                    removed.append(int((~stays).sum()))
-                    kept.append(b" ".join([words[i] for i in np.flatnonzero(stays).tolist()]))
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_removed", "kept"])
+            ids, removed, kept = [], [], []
+            for doc, text, shared, crowded, found in _unpacked(batch):
+                words = text.split()
+                w = Windows(words, length)
+                later = w.repeated_here()
+                # Subtrees name what repeats; of a crowded window only the earliest place is named.
+                decided = {f["start"]: f["later"] for f in found or ()}
+                for _, a, b, is_crowded in w.entries(np.array(shared or [], np.int64), np.array(crowded or [], np.int64)):
+                    bits = decided.get(a, int(is_crowded))
+                    for s in range(a, b + 1) if bits else ():
+                        later[s] |= bits >> (s - a) & 1 == 1
+                change = np.zeros(len(words) + 1, np.int64)
+                np.add.at(change, np.flatnonzero(later), 1)
+                np.add.at(change, np.flatnonzero(later) + length, -1)
+                stays = np.cumsum(change)[:-1] == 0
+                ids.append(doc)
+                removed.append(int((~stays).sum()))
+                kept.append(b" ".join([words[i] for i in np.flatnonzero(stays).tolist()]))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_removed", "kept"])
 
     return texts.select("doc_id", "text", "shared", "crowded", "found").mapInArrow(run, "doc_id long, n_removed long, kept binary")
 
@@ -211,7 +236,7 @@ def repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_id", te
     )
     own = profile.where("repeats_itself").select("doc_id").distinct()
     work = shared.join(own, "doc_id", "full").join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    texts = docs.join(work.hint("merge"), "doc_id").checkpoint()
+    texts = _packed(docs).join(work.hint("merge"), "doc_id").checkpoint()
 
     groups = _places(texts, length, crowded=False).groupBy("group").agg(F.collect_list(F.struct("doc_id", "start", "context")).alias("members"))
     repeats = _subtrees(groups.where(F.size("members") > 1), length)
