@@ -8,13 +8,17 @@ from pyspark.sql.types import ArrayType, DataType
 
 from kinoscope.functions.text import trim_ws
 
-# One item of a list literal: a single- or double-quoted string without escapes,
-# or an integer without leading zeros.
-LIST_ITEM_PATTERN = r"""'[^'\\\r\n]*'|"[^"\\\r\n]*"|[+-]?(?:0|[1-9][0-9]*)"""
+# One item of a list literal: a single- or double-quoted string, in which a backslash may
+# precede a quote or another backslash, or an integer without leading zeros. Repeats are
+# possessive (``+`` at the end): the matcher keeps no way back, so its stack does not grow.
+_IN_QUOTES = r"""(?:[^{q}\\\r\n]++|\\['"\\])*+"""
+LIST_ITEM_PATTERN = (
+    "'" + _IN_QUOTES.format(q="'") + "'|" + '"' + _IN_QUOTES.format(q='"') + '"' + r"|[+-]?(?:0|[1-9][0-9]*)"
+)
 # A whole bracketed literal of such items, comma separated, with an optional trailing comma.
 _GAP = r"[ \t\n\x0B\f\r]*"
 LIST_LITERAL_PATTERN = (
-    rf"^\[{_GAP}(?:(?:{LIST_ITEM_PATTERN})(?:{_GAP},{_GAP}(?:{LIST_ITEM_PATTERN}))*{_GAP},?)?{_GAP}\]$"
+    rf"^\[{_GAP}(?:(?:{LIST_ITEM_PATTERN})(?:{_GAP},{_GAP}(?:{LIST_ITEM_PATTERN}))*+{_GAP},?)?{_GAP}\]$"
 )
 
 
@@ -23,7 +27,8 @@ def _literal_item_text(item: Column) -> Column:
     quoted = item.startswith("'") | item.startswith('"')
     integer = F.regexp_replace(item, r"^\+", "")
     integer = F.when(integer == "-0", F.lit("0")).otherwise(integer)
-    return F.when(quoted, item.substr(F.lit(2), F.length(item) - 2)).otherwise(integer)
+    text = F.regexp_replace(item.substr(F.lit(2), F.length(item) - 2), r"""\\(['"\\])""", "$1")
+    return F.when(quoted, text).otherwise(integer)
 
 
 def parse_list_column(col: Column, data_type: DataType | None = None) -> Column:

@@ -223,14 +223,20 @@ def studio_tier_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.studio_tier_summary(default_view(spark, root))
 
 
+def _checked_length(n: int) -> int:
+    if not 5 <= n <= 30:
+        raise ValueError(f"a ranking has 5 to 30 rows, not {n}")
+    return n
+
+
 def top_genres(spark: SparkSession, root: str, n: int = presets.TOP_N) -> DataFrame:
     """The n most frequent genres of the default view."""
-    return summaries.top_items(genre_counts(spark, root), "genre", n)
+    return summaries.top_items(genre_counts(spark, root), "genre", _checked_length(n))
 
 
 def top_studios(spark: SparkSession, root: str, n: int = presets.TOP_N) -> DataFrame:
     """The n best-scored primary studios among those with enough scored titles."""
-    return summaries.top_studios(studio_summary(spark, root), n)
+    return summaries.top_studios(studio_summary(spark, root), _checked_length(n))
 
 
 def binge_category_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -21,30 +21,31 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "list_events")
 
 
-def write_validated_events(events_df: DataFrame, output: str) -> tuple[str, str]:
-    """Write the feed once, split by outcome: ``<output>/outcome=clean`` holds one row per
-    valid event_id with its normalised status, ``<output>/outcome=quarantine`` the
+def write_validated_events(events_df: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Write the feed once, split by outcome, and return both parts: ``outcome=clean`` holds
+    one row per valid event_id with its normalised status, ``outcome=quarantine`` the
     invalid ones with their reason. One pass and one shuffle (the copy removal);
-    rerunning overwrites both parts whole."""
+    rerunning overwrites both parts whole, and a part without rows is an empty table."""
     validated = events.with_validation(events_df).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    validated.write.mode("overwrite").partitionBy("outcome").parquet(output)
-    return f"{output}/outcome=clean", f"{output}/outcome=quarantine"
+    validated.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(output)
+    written = events_df.sparkSession.read.schema(validated.schema).parquet(output)
+    return written.where("outcome = 'clean'").drop("outcome"), written.where("outcome = 'quarantine'").drop("outcome")
 
 
 def clean_list_events(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Validate the feed, write the clean events and the quarantine, return the clean table."""
     output = output or job_folder(spark, "validated_events")
-    clean_path, _ = write_validated_events(_events(spark, root), output)
-    return spark.read.parquet(clean_path).drop("reason").select(*events_columns())
+    clean, _ = write_validated_events(_events(spark, root), output)
+    return clean.select(*events_columns())
 
 
 def events_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Validate the feed and return the quarantined rows with the reason."""
     output = output or job_folder(spark, "validated_events")
-    _, quarantine_path = write_validated_events(_events(spark, root), output)
-    return spark.read.parquet(quarantine_path).select(*events_columns(), "reason")
+    _, quarantine = write_validated_events(_events(spark, root), output)
+    return quarantine.select(*events_columns(), "reason")
 
 
 def events_columns() -> list[str]:

@@ -77,10 +77,10 @@ SCHEMAS = {
     "detail_changes": DETAIL_CHANGES,
 }
 
-# Columns without which a table cannot be used; others may be absent and read as NULL.
+# Columns that a feature or filter reads; others may be absent and read as NULL.
 REQUIRED_COLUMNS = {
-    "details": ("mal_id",),
-    "stats": ("mal_id",),
+    "details": tuple(f.name for f in DETAILS.fields if f.name not in ("synopsis", "rank")),
+    "stats": tuple(STATS.fieldNames()),
     "list_events": ("event_id", "user_id", "mal_id", "status", "event_time", "ingest_time"),
     "detail_changes": ("change_id", "mal_id", "op", "changed_at"),
 }

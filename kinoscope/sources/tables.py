@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from kinoscope.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
 
@@ -40,6 +40,17 @@ def _open(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     raise ValueError(f"unsupported format: {fmt}")
 
 
+def _as_type(df: DataFrame, field: StructField) -> Column:
+    """A column in its declared type. Text that is no number, such as ``N/A``, becomes NULL;
+    commas between thousands are dropped."""
+    col = F.col(f"`{field.name}`")
+    if not isinstance(df.schema[field.name].dataType, StringType) or isinstance(field.dataType, StringType):
+        return col.cast(field.dataType)
+    if isinstance(field.dataType, NumericType):
+        col = F.regexp_replace(F.trim(col), r"(?<=\d),(?=\d{3}(?:\D|$))", "")
+    return col.try_cast(field.dataType)
+
+
 def conform(df: DataFrame, schema: StructType, required: Sequence[str], name: str) -> DataFrame:
     """Project a raw read onto a declared schema.
 
@@ -52,7 +63,7 @@ def conform(df: DataFrame, schema: StructType, required: Sequence[str], name: st
     declared = []
     for field in schema.fields:
         if field.name in present:
-            declared.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
+            declared.append(_as_type(df, field).alias(field.name))
         else:
             declared.append(F.lit(None).cast(field.dataType).alias(field.name))
     extra = [F.col(f"`{c}`") for c in df.columns if c not in {f.name for f in schema.fields}]

@@ -130,8 +130,9 @@ def run_list_state(
         staged = f"{output}/_staged/batch={batch_id}"
         changed.write.mode("overwrite").parquet(staged)
         changed = spark.read.parquet(staged)
-        wrote = upsert_snapshot(changed, paths["state"], batch_id, STATE_KEYS)
-        if wrote and with_counts:
+        upsert_snapshot(changed, paths["state"], batch_id, STATE_KEYS)
+        # Also when a replay finds the state committed: the counts may have been lost after it.
+        if with_counts:
             snapshot = spark.read.parquet(f"{paths['state']}/v={batch_id}")
             touched = changed.select("mal_id").distinct()
             fresh = events.audience_counts(snapshot.join(touched, "mal_id", "left_semi"))
