@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FIT_ROWS = 20_000
-MAX_STEMS = 2_000
+MAX_STEMS = 500
 MIN_TOXIC_TEXTS = 3
 MAX_CACHED_WORDS = 300_000
 EDGES = "\"'([{<*_-.,;:!?)]}>|#%$&"
@@ -70,7 +70,7 @@ def posterior_labels(votes: np.ndarray, share: float, steps: int = 50) -> np.nda
         toxic, clean = posterior.sum(), n - posterior.sum()
         speaks = np.clip((posterior @ votes + 0.5) / (toxic + 1), 1e-4, 1 - 1e-4), np.clip(((1 - posterior) @ votes + 0.5) / (clean + 1), 1e-4, 1 - 1e-4)
         rest = votes - np.outer(posterior, speaks[0]) - np.outer(1 - posterior, speaks[1])
-        spread = np.sqrt((rest**2).mean(axis=0)) + 1e-9
+        spread = np.sqrt((rest**2).mean(axis=0)) + 0.01
         related = np.abs(rest.T @ rest / n / np.outer(spread, spread))
         weight = 1 / np.where(related > 0.3, related, 0).sum(axis=1).clip(1)
         says = weight * np.log(speaks[0] / speaks[1]), weight * np.log((1 - speaks[0]) / (1 - speaks[1]))
@@ -82,10 +82,15 @@ def posterior_labels(votes: np.ndarray, share: float, steps: int = 50) -> np.nda
     return posterior
 
 
-def _linear(features: np.ndarray, target: np.ndarray, steps: int = 400, rate: float = 1.0, penalty: float = 2e-4) -> np.ndarray:
+def _linear(features: np.ndarray, target: np.ndarray, steps: int = 200, penalty: float = 2e-4) -> np.ndarray:
     """Logistic regression with an intercept (first weight) by accelerated gradient steps."""
     x = np.c_[np.ones(len(features), np.float32), features]
-    scale = 4 / np.linalg.norm(x, 2) ** 2 * len(x) * rate
+    direction = np.ones(x.shape[1], np.float32)
+    for _ in range(30):  # power iteration: the steepest curvature sets the step
+        direction = x.T @ (x @ direction)
+        steepest = np.linalg.norm(direction)
+        direction /= steepest
+    scale = 3.5 * len(x) / steepest
     w = ahead = np.zeros(x.shape[1], np.float32)
     for k in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
