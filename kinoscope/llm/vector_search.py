@@ -29,29 +29,33 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         by_id = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[by_id], vectors[by_id].astype(np.float64)  # whole numbers stay exact
-        self.order = np.argsort(-self.vectors, axis=0, kind="stable")
+        self.order = np.argsort(-self.vectors, axis=0, kind="stable").astype(np.int32)
 
     def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best, larger scores and then smaller ids first."""
         n = len(self.ids)
         used = np.flatnonzero(query)
         weights = query[used].astype(np.float64)
-        lists = np.where(weights > 0, self.order[:, used], self.order[::-1, used])
+        whole = query.astype(np.float64)
         met = self.ids == query_id
         found, scores = np.empty(0, np.int64), np.empty(0)
         at, depth = 0, FIRST_DEPTH
         while True:
             depth = min(depth, n)
-            new = np.unique(lists[at:depth]) if len(used) else np.arange(n)
-            new = new[~met[new]]
+            # The next stretch of every list, from the end that favours the query.
+            reached = np.full(n, not len(used))
+            reached[self.order[at:depth, used[weights > 0]]] = True
+            reached[self.order[n - depth : n - at, used[weights < 0]]] = True
+            new = np.flatnonzero(reached & ~met)
             met[new] = True
-            found, scores = np.r_[found, new], np.r_[scores, self.vectors[new][:, used] @ weights]
+            found, scores = np.r_[found, new], np.r_[scores, self.vectors[new] @ whole]
             best = np.lexsort((found, -scores))[:k]
             found, scores = found[best], scores[best]
             if depth == n or not len(used):
                 return self.ids[found], scores.astype(np.int64)
             # The most that a vector below this depth in every list can score.
-            bound = float(self.vectors[lists[depth - 1], used] @ weights)
+            edge = np.where(weights > 0, self.order[depth - 1, used], self.order[n - depth, used])
+            bound = float(self.vectors[edge, used] @ weights)
             if len(found) == k and scores[-1] > bound:
                 return self.ids[found], scores.astype(np.int64)
             at, depth = depth, 2 * depth
