@@ -156,6 +156,18 @@ def test_box_summary(spark):
     assert stats.box_summary(spark.createDataFrame([], "score double")).count() == 0
 
 
+def test_box_summary_with_one_value_in_most_rows(spark):
+    scores = [7.0] * 600 + [float(i % 97) / 10 for i in range(400)]
+    df = spark.createDataFrame([(x,) for x in scores], "score double").repartition(5)
+    ranked = stats.ranked_values(df, "score")
+    assert ranked.count() == len(set(scores))
+    assert {r["v"]: r["upto"] for r in ranked.collect()} == {v: sum(x <= v for x in scores) for v in set(scores)}
+    ordered = sorted(scores)
+    r = stats.box_summary(df).first()
+    middle = lambda k: (ordered[k - 1] + ordered[k]) / 2
+    assert (r["n"], r["q1"], r["median"], r["q3"]) == (1000, middle(250), middle(500), middle(750))
+
+
 def test_trendlines(spark):
     df = spark.createDataFrame([(1.0, 3.0), (2.0, 5.0)], "x double, y double")
     line = stats.numeric_trendline(df, "x", "y", points=3).orderBy("point").collect()
