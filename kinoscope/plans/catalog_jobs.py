@@ -1,8 +1,8 @@
 """Catalog jobs: each reads the raw tables under a data folder and returns a DataFrame.
 
 Every job takes ``(spark, root)`` where ``root`` holds ``details.parquet`` and
-``stats.parquet``; the default view is the enriched catalog under the default
-faceted filter.
+``stats.parquet``. Summaries and statistics take a ``spec``, the faceted filter that
+chooses their titles; without one they describe the default view.
 """
 
 from __future__ import annotations
@@ -47,9 +47,18 @@ def catalog_view(spark: SparkSession, root: str, spec: FilterSpec | None = None)
     return filters.filter_catalog(load_catalog(spark, root), spec, bounds)
 
 
-def default_view(spark: SparkSession, root: str) -> DataFrame:
-    """The enriched catalog under the default filter."""
-    return catalog_view(spark, root)
+def titles_view(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
+    """The rows of ``catalog_view`` for jobs that read no audience counts: without the join.
+
+    Repeated keys still fail the job. The score range is also applied to the raw column, where
+    the Parquet reader can skip row groups by it."""
+    spec = spec or FilterSpec()
+    details, stats_ = load_inputs(spark, root)
+    joins.assert_unique_keys(details, stats_)
+    bounds = default_bounds(spark, root) if spec.score_range is None or spec.year_range is None else None
+    if not spec.include_unscored:
+        details = details.where(F.col("score").between(*(spec.score_range or (bounds.score_min, bounds.score_max))))
+    return filters.filter_catalog(features.details_features(details), spec, bounds)
 
 
 def _details_view(spark: SparkSession, root: str) -> DataFrame:
@@ -159,17 +168,17 @@ def distinct_genres(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------------- default-view summaries
 
 
-def summary_kpis(spark: SparkSession, root: str) -> DataFrame:
+def summary_kpis(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Headline figures of the default view plus the unfiltered genre count."""
     catalog = load_catalog(spark, root)
-    view = filters.filter_catalog(catalog, FilterSpec(), default_bounds(spark, root))
+    view = filters.filter_catalog(catalog, spec, default_bounds(spark, root))
     return summaries.summary_kpis(view, catalog)
 
 
-def dataset_shape(spark: SparkSession, root: str) -> DataFrame:
+def dataset_shape(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Rows before and after the default filter, and the catalog's column count."""
     catalog = load_catalog(spark, root)
-    view = filters.filter_catalog(catalog, FilterSpec(), default_bounds(spark, root))
+    view = filters.filter_catalog(catalog, spec, default_bounds(spark, root))
     return summaries.dataset_shape(view, catalog)
 
 
@@ -178,49 +187,51 @@ def missing_profile(spark: SparkSession, root: str) -> DataFrame:
     return summaries.missing_profile(load_catalog(spark, root))
 
 
-def type_counts(spark: SparkSession, root: str) -> DataFrame:
+def type_counts(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles per format in the default view."""
-    return summaries.value_counts(default_view(spark, root), "type")
+    return summaries.value_counts(titles_view(spark, root, spec), "type")
 
 
-def source_summary(spark: SparkSession, root: str) -> DataFrame:
+def source_summary(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles and mean score per source group in the default view."""
-    return summaries.source_summary(default_view(spark, root))
+    return summaries.source_summary(titles_view(spark, root, spec))
 
 
-def genre_counts(spark: SparkSession, root: str) -> DataFrame:
+def genre_counts(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Genre occurrences in the default view."""
-    return summaries.item_counts(default_view(spark, root), "genres_list", "genre")
+    return summaries.item_counts(titles_view(spark, root, spec), "genres_list", "genre")
 
 
-def theme_counts(spark: SparkSession, root: str) -> DataFrame:
+def theme_counts(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Theme occurrences in the default view."""
-    return summaries.item_counts(default_view(spark, root), "themes_list", "theme")
+    return summaries.item_counts(titles_view(spark, root, spec), "themes_list", "theme")
 
 
-def studio_summary(spark: SparkSession, root: str, min_count: int = presets.STUDIO_MIN_COUNT) -> DataFrame:
+def studio_summary(
+    spark: SparkSession, root: str, min_count: int = presets.STUDIO_MIN_COUNT, spec: FilterSpec | None = None
+) -> DataFrame:
     """Scored titles and mean score per primary studio with enough scored titles."""
-    return summaries.studio_summary(default_view(spark, root), min_count)
+    return summaries.studio_summary(titles_view(spark, root, spec), min_count)
 
 
-def era_summary(spark: SparkSession, root: str) -> DataFrame:
+def era_summary(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles, mean score and mean members per release era."""
-    return summaries.era_summary(default_view(spark, root))
+    return summaries.era_summary(titles_view(spark, root, spec))
 
 
-def yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+def yearly_trend(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles and mean score per year with trailing three-row moving averages."""
-    return summaries.yearly_trend(default_view(spark, root))
+    return summaries.yearly_trend(titles_view(spark, root, spec))
 
 
-def genre_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+def genre_yearly_trend(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles and mean score per genre and year, with per-genre moving averages."""
-    return summaries.genre_yearly_trend(default_view(spark, root))
+    return summaries.genre_yearly_trend(titles_view(spark, root, spec))
 
 
-def studio_tier_summary(spark: SparkSession, root: str) -> DataFrame:
+def studio_tier_summary(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles, scored titles and mean score by top-tier studio flag."""
-    return summaries.studio_tier_summary(default_view(spark, root))
+    return summaries.studio_tier_summary(titles_view(spark, root, spec))
 
 
 def _checked_length(n: int) -> int:
@@ -229,112 +240,120 @@ def _checked_length(n: int) -> int:
     return n
 
 
-def top_genres(spark: SparkSession, root: str, n: int = presets.TOP_N) -> DataFrame:
+def top_genres(spark: SparkSession, root: str, n: int = presets.TOP_N, spec: FilterSpec | None = None) -> DataFrame:
     """The n most frequent genres of the default view."""
-    return summaries.top_items(genre_counts(spark, root), "genre", _checked_length(n))
+    return summaries.top_items(genre_counts(spark, root, spec), "genre", _checked_length(n))
 
 
-def top_studios(spark: SparkSession, root: str, n: int = presets.TOP_N) -> DataFrame:
+def top_studios(spark: SparkSession, root: str, n: int = presets.TOP_N, spec: FilterSpec | None = None) -> DataFrame:
     """The n best-scored primary studios among those with enough scored titles."""
-    return summaries.top_studios(studio_summary(spark, root), _checked_length(n))
+    return summaries.top_studios(studio_summary(spark, root, spec=spec), _checked_length(n))
 
 
-def binge_category_counts(spark: SparkSession, root: str) -> DataFrame:
+def binge_category_counts(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles per binge category in declared order."""
-    return summaries.binge_category_counts(default_view(spark, root))
+    return summaries.binge_category_counts(titles_view(spark, root, spec))
 
 
-def era_binge_matrix(spark: SparkSession, root: str) -> DataFrame:
+def era_binge_matrix(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles and mean score per (era, binge category) pair."""
-    return summaries.era_binge_matrix(default_view(spark, root))
+    return summaries.era_binge_matrix(titles_view(spark, root, spec))
 
 
-def type_year_counts(spark: SparkSession, root: str) -> DataFrame:
+def type_year_counts(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles and mean score per (year, format)."""
-    return summaries.type_year_counts(default_view(spark, root))
+    return summaries.type_year_counts(titles_view(spark, root, spec))
 
 
-def genre_score_summary(spark: SparkSession, root: str) -> DataFrame:
+def genre_score_summary(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles and mean score per genre."""
-    return summaries.genre_score_summary(default_view(spark, root))
+    return summaries.genre_score_summary(titles_view(spark, root, spec))
 
 
-def genre_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+def genre_pair_counts(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles containing each pair of genres."""
-    return summaries.genre_pair_counts(default_view(spark, root))
+    return summaries.genre_pair_counts(titles_view(spark, root, spec))
 
 
-def top_engaged_titles(spark: SparkSession, root: str, n: int = 20, min_members: float = 1000) -> DataFrame:
+def top_engaged_titles(
+    spark: SparkSession, root: str, n: int = 20, min_members: float = 1000, spec: FilterSpec | None = None
+) -> DataFrame:
     """Titles with the highest favourite share among those with at least ``min_members``."""
-    return summaries.top_engaged_titles(default_view(spark, root), n, min_members)
+    return summaries.top_engaged_titles(titles_view(spark, root, spec), n, min_members)
 
 
-def score_vs_members_sample(spark: SparkSession, root: str) -> DataFrame:
+def score_vs_members_sample(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Repeatable sample of scored titles with members."""
-    return sampling.score_vs_members(default_view(spark, root))
+    return sampling.score_vs_members(titles_view(spark, root, spec))
 
 
-def score_vs_completion_sample(spark: SparkSession, root: str) -> DataFrame:
+def score_vs_completion_sample(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Repeatable sample of titles with score and completion ratio."""
-    return sampling.score_vs_completion(default_view(spark, root))
+    return sampling.score_vs_completion(catalog_view(spark, root, spec))
 
 
 # ----------------------------------------------------------------------------- statistical profile
 
 
-def scale_features(spark: SparkSession, root: str) -> DataFrame:
+def scale_features(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Min-max and z-score versions of seven features over complete rows of the default view."""
-    return stats.scale_features(default_view(spark, root))
+    return stats.scale_features(catalog_view(spark, root, spec))
 
 
-def scaling_summary(spark: SparkSession, root: str, feature: str = "score") -> DataFrame:
+def scaling_summary(
+    spark: SparkSession, root: str, feature: str = "score", spec: FilterSpec | None = None
+) -> DataFrame:
     """Mean and variance of a feature in its three forms."""
-    return stats.scaling_summary(scale_features(spark, root), feature)
+    return stats.scaling_summary(scale_features(spark, root, spec), feature)
 
 
-def coverage_gate(spark: SparkSession, root: str) -> DataFrame:
+def coverage_gate(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Which numeric columns have enough values for the correlation matrix."""
-    return stats.coverage_gate(default_view(spark, root))
+    return stats.coverage_gate(catalog_view(spark, root, spec))
 
 
-def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Pairwise Pearson correlation among well-covered columns."""
-    return stats.correlation_matrix(default_view(spark, root))
+    return stats.correlation_matrix(catalog_view(spark, root, spec))
 
 
-def score_histogram(spark: SparkSession, root: str, bins: int = presets.HISTOGRAM_BINS) -> DataFrame:
+def score_histogram(
+    spark: SparkSession, root: str, bins: int = presets.HISTOGRAM_BINS, spec: FilterSpec | None = None
+) -> DataFrame:
     """Forty equal-width bins of score in the default view."""
-    return stats.histogram(default_view(spark, root), "score", bins)
+    return stats.histogram(titles_view(spark, root, spec), "score", bins)
 
 
-def feature_histograms(spark: SparkSession, root: str, feature: str = "score") -> DataFrame:
+def feature_histograms(
+    spark: SparkSession, root: str, feature: str = "score", spec: FilterSpec | None = None
+) -> DataFrame:
     """Histograms of a feature in original, min-max and z-score form."""
-    return stats.feature_histograms(scale_features(spark, root), feature)
+    return stats.feature_histograms(scale_features(spark, root, spec), feature)
 
 
-def score_box_summary(spark: SparkSession, root: str) -> DataFrame:
+def score_box_summary(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Quartiles and whiskers of score."""
-    return stats.box_summary(default_view(spark, root), "score")
+    return stats.box_summary(titles_view(spark, root, spec), "score")
 
 
-def score_box_outliers(spark: SparkSession, root: str) -> DataFrame:
+def score_box_outliers(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Titles whose score lies beyond the whiskers."""
-    return stats.box_outliers(default_view(spark, root), "score")
+    return stats.box_outliers(titles_view(spark, root, spec), "score")
 
 
-def score_trendline(spark: SparkSession, root: str) -> DataFrame:
+def score_trendline(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Least-squares line of score on completion ratio at 100 even points."""
-    return stats.numeric_trendline(default_view(spark, root), "Completion_Ratio", "score")
+    return stats.numeric_trendline(catalog_view(spark, root, spec), "Completion_Ratio", "score")
 
 
-def score_log_trendline(spark: SparkSession, root: str) -> DataFrame:
+def score_log_trendline(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Least-squares line of score on log10 members at 100 geometric points."""
-    return stats.log_trendline(default_view(spark, root), "members", "score")
+    return stats.log_trendline(titles_view(spark, root, spec), "members", "score")
 
 
-def score_linear_model(spark: SparkSession, root: str) -> DataFrame:
+def score_linear_model(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Least-squares model of score on six standardized audience features."""
-    return stats.least_squares(spark, scale_features(spark, root), "score", presets.LINEAR_MODEL_FEATURES)
+    return stats.least_squares(spark, scale_features(spark, root, spec), "score", presets.LINEAR_MODEL_FEATURES)
 
 
 def approx_members_quantiles(

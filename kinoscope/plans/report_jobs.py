@@ -39,17 +39,19 @@ def stack_sections(sections: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _materialised_view(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _materialised_view(spark: SparkSession, root: str, spec: FilterSpec | None) -> tuple[DataFrame, DataFrame]:
     checkpoint_root(spark)
     catalog = load_catalog(spark, root)
-    view = filters.filter_catalog(catalog, FilterSpec(), default_bounds(spark, root))
+    view = filters.filter_catalog(catalog, spec, default_bounds(spark, root))
     return catalog, view.checkpoint(eager=True)
 
 
-def default_view_report(spark: SparkSession, root: str, top_n: int = presets.TOP_N, search: str = "") -> DataFrame:
+def default_view_report(
+    spark: SparkSession, root: str, top_n: int = presets.TOP_N, search: str = "", spec: FilterSpec | None = None
+) -> DataFrame:
     """The default view's KPIs, type, source, genre and studio tables, yearly and era
     trends, both samples and the explorer listing, from one materialised view."""
-    catalog, view = _materialised_view(spark, root)
+    catalog, view = _materialised_view(spark, root, spec)
     genre_counts = summaries.item_counts(view, "genres_list", "genre")
     studios = summaries.studio_summary(view)
     sections = {
@@ -67,17 +69,21 @@ def default_view_report(spark: SparkSession, root: str, top_n: int = presets.TOP
     return stack_sections(sections)
 
 
-def developer_profile_report(spark: SparkSession, root: str, feature: str = "score") -> DataFrame:
-    """The developer view: dataset shape, missingness, score histogram and box summary,
-    scaling comparison and correlation matrix, from one materialised view."""
-    catalog, view = _materialised_view(spark, root)
+def developer_profile_report(
+    spark: SparkSession, root: str, feature: str = "score", spec: FilterSpec | None = None
+) -> DataFrame:
+    """The developer view: dataset shape, missingness, score histogram, box summary and outliers,
+    scaling comparison with its histograms and correlation matrix, from one materialised view."""
+    catalog, view = _materialised_view(spark, root, spec)
     scaled = stats.scale_features(view)
     sections = {
         "dataset_shape": summaries.dataset_shape(view, catalog),
         "missing_profile": summaries.missing_profile(catalog).withColumn("__row", F.col("position")),
         "score_histogram": stats.histogram(view, "score").withColumn("__row", F.col("bin")),
         "score_box_summary": stats.box_summary(view, "score"),
+        "score_box_outliers": stats.box_outliers(view, "score"),
         "scaling_summary": stats.scaling_summary(scaled, feature),
+        "feature_histograms": stats.feature_histograms(scaled, feature).withColumn("__row", F.col("bin")),
         "correlation_matrix": stats.correlation_matrix(view),
     }
     return stack_sections(sections)
