@@ -234,6 +234,8 @@ def decode(docs: DataFrame, rank_file: bytes, ids_col: str = "token_ids", text_c
 
     def texts(lists: pa.Array) -> pa.Array:
         tokens = encoder_for(shared.value).merges.tokens
-        return pa.array([StreamDecoder(tokens).feed(x.as_py() or (), True) for x in lists], pa.string())
+        ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+        spans = zip(ends, ends[1:], lists.is_valid().to_pylist())
+        return pa.array([StreamDecoder(tokens).feed(ids[a:b].tolist() if known else (), True) for a, b, known in spans], pa.string())
 
     return _add_column(docs, text_col, StringType(), F.col(f"`{ids_col}`").alias("ids"), texts)
