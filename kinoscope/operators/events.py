@@ -75,11 +75,6 @@ def with_validation(events: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """The valid rows of the feed, one per event_id, with normalised statuses."""
-    return with_validation(events).where(F.col("reason").isNull()).drop("reason")
-
-
 def quarantined_events(events: DataFrame) -> DataFrame:
     """The rows of the feed that fail status validation, one per event_id, with the reason."""
     return with_validation(events).where(F.col("reason").isNotNull())
