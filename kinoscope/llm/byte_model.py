@@ -1,14 +1,15 @@
-"""Context-tree weighting over the bytes of words.
+"""Context-tree weighting over the bytes of texts.
 
 A text is read as its words, each closed by a blank, with one more blank as its end. Every
 byte is eight binary decisions; each decision node has its own tree over the bytes before it,
 up to ``DEPTH`` back and not beyond the word. Every context keeps a Krichevsky-Trofimov
 estimate from all training texts, and a byte's probability mixes the estimates of all depths,
-weighted by how well trees that end there code the training data.
+weighted by how well trees that end there code the training data. Where training texts never
+had the longer contexts, the longest one they had decides.
 
-Contexts that hold less than ``MIN_SHARE`` of all training bytes are pooled with their
-siblings, at any corpus size alike. That bounds the number of contexts per depth by
-1 / MIN_SHARE, so the finished table can be sent to every executor.
+No context is left out. Contexts with the same last ``TRUNK + 1`` bytes form a branch, and
+branches are worked out apart from each other. Below them, the trunk joins all branches; it
+has at most 256 ** TRUNK contexts at its top, whatever the size of the collection.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from __future__ import annotations
 import numpy as np
 
 DEPTH = 6
-MIN_SHARE = 2.0**-16
-NODES_AT_ONCE = 17
+TRUNK = 2
+SMALL = 1 << 14
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -27,97 +28,96 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3)) - np.log((x + 4) * (x + 5) * (x + 6) * (x + 7))
 
 
+HALVES, WHOLES = log_gamma(np.arange(SMALL) + 0.5) - 0.5 * np.log(np.pi), log_gamma(np.arange(SMALL) + 1.0)
+
+
 def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability of a sequence with so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1)
+    both = zeros + ones
+    out = HALVES[np.minimum(zeros, SMALL - 1)] + HALVES[np.minimum(ones, SMALL - 1)] - WHOLES[np.minimum(both, SMALL - 1)]
+    big = np.flatnonzero(both >= SMALL)
+    out[big] = log_gamma(zeros[big] + 0.5) + log_gamma(ones[big] + 0.5) - np.log(np.pi) - log_gamma(both[big] + 1.0)
+    return out
 
 
-def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the words, and the blank after each: its ``DEPTH`` predecessors and
-    itself as one number; and where each word's numbers start."""
+def grams(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the pieces, and the blank after each: its ``DEPTH`` predecessors, the
+    nearest first, and itself as one number; and where each piece's numbers start."""
     gap = b" " * DEPTH
-    text = np.frombuffer(gap + b" ".join([w + gap[1:] for w in words]) + b" ", np.uint8).astype(np.uint64)
-    codes = np.zeros(len(text) - DEPTH, np.uint64)
-    for k in range(DEPTH + 1):
-        codes = (codes << np.uint64(8)) | text[k : k + len(codes)]
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    text = np.frombuffer(gap + b" ".join([p + gap[1:] for p in pieces]) + b" ", np.uint8)
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
     starts = np.cumsum(lengths) - lengths
-    own = np.arange(int(lengths.sum())) + np.repeat(np.arange(len(words)) * (DEPTH - 1), lengths)
-    return codes[own], starts
-
-
-class ContextTrees:
-    """The finished model: log10 probabilities per kept context and byte."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        """From the distinct ``grams`` of the kept contexts' bytes and how often each occurs.
-
-        ``codes`` holds ``depth << 56 | gram`` with only the last ``depth`` predecessors."""
-        order = np.argsort(codes)
-        codes, counts = codes[order].astype(np.uint64), counts[order].astype(np.float64)
-        self.contexts, row = np.unique(codes >> np.uint64(8), return_inverse=True)
-        table = np.zeros((len(self.contexts), 256))
-        table[row, (codes & np.uint64(255)).astype(np.int64)] = counts
-        depth = (self.contexts >> np.uint64(48)).astype(np.int64)
-        above = np.maximum(depth - 1, 0).astype(np.uint64)
-        shorter = (above << np.uint64(48)) | (self.contexts & ((np.uint64(1) << (np.uint64(8) * above)) - np.uint64(1)))
-        parent = np.searchsorted(self.contexts, shorter)
-        self.log10 = self._mix(table, depth, parent)
-
-    @staticmethod
-    def _mix(table: np.ndarray, depth: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        n = len(table)
-        out = np.zeros((n, 256), np.float32)
-        sums = np.zeros((n, 512), np.float32)
-        sums[:, 256:] = table
-        for node in range(255, 0, -1):
-            sums[:, node] = sums[:, 2 * node] + sums[:, 2 * node + 1]
-        levels = [np.flatnonzero(depth == d) for d in range(int(depth.max()) + 1)]
-        for first in range(1, 256, NODES_AT_ONCE):
-            nodes = np.arange(first, min(first + NODES_AT_ONCE, 256))
-            n0, n1 = sums[:, 2 * nodes].astype(np.float64), sums[:, 2 * nodes + 1].astype(np.float64)
-            r0, r1, below = n0.copy(), n1.copy(), np.zeros_like(n0)
-            inner = np.zeros(n, bool)
-            own = _kt(n0, n1)
-            total = own.copy()
-            # From the longest contexts up: either the tree ends here, or it splits further.
-            for level in levels[:0:-1]:
-                has = level[inner[level]]
-                total[has] = np.logaddexp(own[has], below[has] + _kt(np.maximum(r0[has], 0), np.maximum(r1[has], 0))) - np.log(2)
-                np.add.at(below, parent[level], total[level])
-                np.subtract.at(r0, parent[level], n0[level])
-                np.subtract.at(r1, parent[level], n1[level])
-                inner[parent[level]] = True
-            r0, r1 = np.maximum(r0, 0), np.maximum(r1, 0)
-            root = levels[0][inner[levels[0]]]
-            total[root] = np.logaddexp(own[root], below[root] + _kt(r0[root], r1[root])) - np.log(2)
-            ends = np.where(inner[:, None], np.exp(np.minimum(own - np.log(2) - total, 0)), 1.0)
-            here, rest = (n1 + 0.5) / (n0 + n1 + 1), (r1 + 0.5) / (r0 + r1 + 1)
-            # From the root down: what the shorter contexts say, and how much is left to the longer.
-            said, left = ends * here, 1 - ends
-            for level in levels[1:]:
-                up = parent[level]
-                said[level] = said[up] + left[up] * said[level]
-                left[level] = left[up] * left[level]
-            one = np.clip(said + left * rest, 1e-12, 1 - 1e-12)
-            for k, node in enumerate(nodes):
-                span = 256 >> (int(node).bit_length() - 1)
-                at = (int(node) * span) - 256
-                out[:, at : at + span // 2] += np.log10(1 - one[:, k])[:, None]
-                out[:, at + span // 2 : at + span] += np.log10(one[:, k])[:, None]
-        return out
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word and the blank after it."""
-        if not words:
-            return np.empty(0)
-        codes, starts = grams(words)
-        before, row = codes >> np.uint64(8), np.zeros(len(codes), np.int64)
-        open_ = np.arange(len(codes))
-        for d in range(DEPTH, 0, -1):
-            wanted = (np.uint64(d) << np.uint64(48)) | (before[open_] & np.uint64((1 << 8 * d) - 1))
-            at = np.minimum(np.searchsorted(self.contexts, wanted), len(self.contexts) - 1)
-            hit = self.contexts[at] == wanted
-            row[open_[hit]] = at[hit]
-            open_ = open_[~hit]
-        return np.add.reduceat(self.log10[row, (codes & np.uint64(255)).astype(np.int64)].astype(np.float64), starts)
+    own = np.arange(int(lengths.sum())) + np.repeat(np.arange(len(pieces)) * (DEPTH - 1) + DEPTH, lengths)
+    codes = text[own].astype(np.int64)
+    for k in range(1, DEPTH + 1):
+        codes |= text[own - k].astype(np.int64) << 8 * (DEPTH + 1 - k)
+    return codes, starts
+
+
+def branch(codes: np.ndarray) -> np.ndarray:
+    """The last ``TRUNK + 1`` bytes before each gram's own."""
+    return codes >> 8 * (DEPTH - TRUNK)
+
+
+def _climb(keys, zeros, ones, below, levels: int):
+    """Weigh ``levels`` depths of contexts, the longest first: per depth, what its contexts
+    counted, how likely the tree ends there, and their parents; and the sums for the next depth.
+
+    ``keys`` are sorted and hold the decision node, then the context, nearest byte first."""
+    out = []
+    for _ in range(levels):
+        own = _kt(zeros, ones)
+        total = own if below is None else np.logaddexp(own, below) - np.log(2)
+        ends = np.ones(len(own)) if below is None else np.exp(np.minimum(own - np.log(2) - total, 0))
+        keys = keys >> 8
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        first = np.flatnonzero(new)
+        out.append((zeros, ones, ends, np.cumsum(new) - 1))
+        keys, zeros, ones, below = keys[first], np.add.reduceat(zeros, first), np.add.reduceat(ones, first), np.add.reduceat(total, first)
+    return out, (keys, zeros, ones, below)
+
+
+def _descend(levels, said: np.ndarray, left: np.ndarray, final: np.ndarray):
+    """From short contexts to long ones: what the shorter ones say, how much weight is left to
+    the longer, and the probability of a one if no longer context is known."""
+    for zeros, ones, ends, parent in reversed(levels):
+        one = (ones + 0.5) / (zeros + ones + 1)
+        said, left, final = said[parent], left[parent], final[parent]
+        final = np.where(zeros + ones > 0, said + left * one, final)
+        said, left = said + left * ends * one, left * (1 - ends)
+    return said, left, final
+
+
+def _decisions(codes: np.ndarray, counts: np.ndarray):
+    """Per bit of the grams' own bytes: the bit, each gram's place among the contexts, and these."""
+    own = codes & 255
+    for bit in range(8):
+        keys, place = np.unique(((1 << bit | own >> 8 - bit) << 8 * DEPTH) | codes >> 8, return_inverse=True)
+        one = own >> 7 - bit & 1
+        sums = [np.bincount(place, counts * k, len(keys)).astype(np.int64) for k in (1 - one, one)]
+        yield one, place, _climb(keys, *sums, None, DEPTH - TRUNK)
+
+
+def trunk_parts(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What whole branches add to the trunk: ``(key, zeros, ones, below)``, to be summed by key."""
+    parts = [top for _, _, (_, top) in _decisions(codes, counts)]
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def trunk(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The finished trunk from the summed parts of all branches."""
+    order = np.argsort(keys)
+    levels, _ = _climb(keys[order], zeros[order], ones[order], below[order], TRUNK + 1)
+    return keys[order], *_descend(levels, np.zeros(1), np.ones(1), np.full(1, 0.5))
+
+
+def log10(codes: np.ndarray, counts: np.ndarray, base: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The log10 probability of each gram's byte after its context, for whole branches.
+
+    ``counts`` says how often training texts have each gram; it is 0 for those only asked for."""
+    out = np.zeros(len(codes))
+    for one, place, (levels, (keys, *_)) in _decisions(codes, counts):
+        at = np.searchsorted(base[0], keys)
+        final = np.clip(_descend(levels, *[x[at] for x in base[1:]])[2], 1e-12, 1 - 1e-12)[place]
+        out += np.log10(np.where(one == 1, final, 1 - final))
+    return out

@@ -1,10 +1,11 @@
 """Log probabilities of texts under models learned from the collection itself.
 
-Two models share one table of word counts over all training texts: add-one word
-frequencies, and context-tree weighting over the words' bytes (see ``byte_model``). Each
-distinct word is scored once. Words that make up at least ``FREQUENT`` of the training
-tokens, at most 1 / FREQUENT of them, are looked up on the spot; all others are joined, so
-nothing that grows with the collection is sent to every executor.
+Two models: add-one word frequencies, and context-tree weighting over bytes (see
+``byte_model``). Texts are dealt into chunks. Each chunk asks once for every distinct gram,
+a byte with those before it; grams meet in buckets of whole branches of the context tree,
+which count them over all chunks and send the probabilities back. Words that make up at
+least ``FREQUENT`` of the training tokens, at most 1 / FREQUENT of them, are looked up on the
+spot; all others are joined. So nothing that grows with the collection is sent to every executor.
 
 NULL and empty texts have one token, their end. Repeated rows are scored each by itself; an
 empty table gives no rows. Words meet by a 64-bit hash. Other columns are ignored.
@@ -22,13 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinoscope.llm import byte_model
-from kinoscope.llm.byte_model import ContextTrees
 from kinoscope.session import job_folder
 
 FREQUENT = 2.0**-21
 WORDS_AT_ONCE = 200_000
+CHUNK_BYTES = 8_000_000
 GRAMS_AT_ONCE = 4_000_000
 
+ASKED = "chunk long, bucket long, size long, codes binary, counts binary"
+
 END = b""  # the end of a text, counted like a word
 
 
@@ -58,59 +61,115 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text", "trains").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit(counts: DataFrame) -> ContextTrees:
-    """The byte model of a table of word counts."""
+def _hashed(counts: DataFrame) -> DataFrame:
+    """``(hash, n)`` per word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, weights, size = [], [], 0
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(batch.column(0).to_pylist())), batch.column(1)], ["hash", "n"])
 
-        def pack() -> pa.RecordBatch:
-            code, place = np.unique(np.concatenate(codes), return_inverse=True)
-            n = np.bincount(place, np.concatenate(weights)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n)], ["gram", "n"])
+    return counts.select("word", "n").mapInArrow(run, "hash long, n long")
 
-        for batch in batches:
-            if batch.num_rows:
-                code, starts = byte_model.grams(batch.column(0).to_pylist())
-                codes.append(code)
-                weights.append(np.repeat(batch.column(1).to_numpy(), np.diff(np.r_[starts, len(code)])))
-                size += len(code)
-            if size >= GRAMS_AT_ONCE:
-                yield pack()
-                codes, weights, size = [], [], 0
-        if size:
-            yield pack()
-
-    grams = counts.where("n > 0").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    depths = F.array(*[
-        F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).bitwiseOR(F.lit(d << 56)) for d in range(byte_model.DEPTH + 1)
-    ])
-    grams = grams.select(F.explode(depths).alias("code"), "n").groupBy("code").agg(F.sum("n").alias("n"))
-    grams = grams.withColumn("context", F.shiftright("code", 8))
-    contexts = grams.groupBy("context").agg(F.sum("n").alias("size"))
-    total = contexts.where("context = 0").first()
-    if total is None:
-        return ContextTrees(np.zeros(1, np.uint64), np.zeros(1))
-    kept = grams.join(contexts.where(F.col("size") >= total["size"] * byte_model.MIN_SHARE), "context").select("code", "n").toArrow()
-    return ContextTrees(kept["code"].to_numpy().astype(np.uint64), kept["n"].to_numpy())
-
-
-def _scored(counts: DataFrame, model) -> DataFrame:
-    """``(hash, n, log10)`` per word."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column(0).to_pylist()
-            yield pa.RecordBatch.from_arrays([pa.array(_hashes(words)), batch.column(1), pa.array(model.value.score(words))], ["hash", "n", "log10"])
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers byte by byte, all lowest bytes first, as sorted ones compress well so."""
+    return pa.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    raw = pa.decompress(packed, 8 * n, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, n).T).view("<i8").ravel()
+
+
+def _words(text: bytes | None) -> list[bytes]:
+    return [*(text or b"").lower().split(), END]
+
+
+def _pieces(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
+    """What the byte model reads apart, and each text's first piece."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    return [w for words in texts for w in words], np.cumsum(sizes) - sizes
+
+
+def _by_bucket(codes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of sorted grams by bucket, and where each bucket starts in it."""
+    mixed = byte_model.branch(codes) * 0x9E3779B1 & 0xFFFFFFFF
+    bucket = (mixed ^ mixed >> 15) % buckets
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
+def asked_grams(rows: DataFrame, buckets: int) -> DataFrame:
+    """``(chunk, bucket, size, codes, counts)``: each chunk's distinct grams and how often its training texts have them."""
+
+    def run(table: pa.Table) -> pa.Table:
+        pieces, first = _pieces([_words(t) for t in table["text"].to_pylist()])
+        codes, starts = byte_model.grams(pieces)
+        trains = np.repeat(~table["held_out"].to_numpy(), np.diff(np.r_[starts[first], len(codes)]))
+        seen, n = np.unique(codes[trains], return_counts=True)
+        codes = np.unique(np.r_[seen, np.unique(codes[~trains])])
+        counts = np.zeros(len(codes), np.int64)
+        counts[np.searchsorted(codes, seen)] = n
+        order, cuts = _by_bucket(codes, buckets)
+        parts = [(b, order[cuts[b] : cuts[b + 1]]) for b in np.flatnonzero(np.diff(cuts)).tolist()]
+        chunk = table["chunk"][0].as_py()
+        return pa.table({
+            "chunk": pa.array([chunk] * len(parts), pa.int64()),
+            "bucket": pa.array([b for b, _ in parts], pa.int64()),
+            "size": pa.array([len(at) for _, at in parts], pa.int64()),
+            "codes": pa.array([_pack(codes[at]) for _, at in parts], pa.binary()),
+            "counts": pa.array([_pack(counts[at]) for _, at in parts], pa.binary()),
+        })
+
+    return rows.select("chunk", "text", "held_out").groupBy("chunk").applyInArrow(run, ASKED)
 
-    return counts.select("word", "n").mapInArrow(run, "hash long, n long, log10 double")
+
+def _merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket's distinct grams and their counts over all chunks."""
+    codes, counts, size = [], [], 0
+
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        code, place = np.unique(np.concatenate(codes), return_inverse=True)
+        return code, np.bincount(place, np.concatenate(counts)).astype(np.int64)
+
+    for n, code, count in zip(*[asked[c].to_pylist() for c in ("size", "codes", "counts")]):
+        codes.append(_unpack(code, n))
+        counts.append(_unpack(count, n))
+        size += n
+        if size >= GRAMS_AT_ONCE:
+            codes, counts = [[x] for x in merge()]
+            size = 0
+    return merge()
+
+
+def fit(asked: DataFrame) -> tuple[np.ndarray, ...]:
+    """The trunk of the byte model, from the ``asked_grams`` of all chunks."""
+
+    def run(table: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(("key", "zeros", "ones", "below"), byte_model.trunk_parts(*_merged(table)))))
+
+    parts = asked.groupBy("bucket").applyInArrow(run, "key long, zeros long, ones long, below double")
+    sums = parts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).toArrow()
+    return byte_model.trunk(*[sums[c].to_numpy() for c in ("key", "zeros", "ones", "below")]) if len(sums) else ()
+
+
+def answers(asked: DataFrame, trunk) -> DataFrame:
+    """``(chunk, bucket, log10)``: the log10 probabilities of the grams that each chunk asked for."""
+
+    def run(table: pa.Table) -> pa.Table:
+        codes, counts = _merged(table)
+        found = byte_model.log10(codes, counts, trunk.value).astype("<f4")
+        back = [found[np.searchsorted(codes, _unpack(c, n))].tobytes() for n, c in zip(table["size"].to_pylist(), table["codes"].to_pylist())]
+        return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "log10": pa.array(back, pa.binary())})
+
+    return asked.groupBy("bucket").applyInArrow(run, "chunk long, bucket long, log10 binary")
 
 
 def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` per row.
 
-    Both models learn from the rows where ``held_out`` is false. The word counts are written
-    to the session's shared folder, as three later steps read them."""
+    Both models learn from the rows where ``held_out`` is false. The counts of words and grams
+    are written to the session's shared folder, as later steps read them more than once."""
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"), held_out.alias("held_out"))
     folder = job_folder(spark, "word_counts")
@@ -118,33 +177,43 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     counts = spark.read.schema("word binary, n long").parquet(folder)
     tokens, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
 
-    model = spark.sparkContext.broadcast(fit(counts))
+    size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    chunks = max(-(-size // CHUNK_BYTES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
+    folder = job_folder(spark, "gram_counts")
+    asked_grams(rows, chunks).write.parquet(folder)
+    asked = spark.read.schema(ASKED).parquet(folder)
+    trunk = spark.sparkContext.broadcast(fit(asked))
+
     frequent = F.col("n") >= max(1, tokens * FREQUENT)
-    table = _scored(counts.where(frequent), model).orderBy("hash").toArrow()
-    known = spark.sparkContext.broadcast(
-        (np.r_[table["hash"].to_numpy(), np.iinfo(np.int64).max], np.log10(np.r_[table["n"].to_numpy(), 0] + 1), np.r_[table["log10"].to_numpy(), 0.0])
+    table = _hashed(counts.where(frequent)).orderBy("hash").toArrow()
+    known = spark.sparkContext.broadcast((np.r_[table["hash"].to_numpy(), np.iinfo(np.int64).max], np.log10(np.r_[table["n"].to_numpy(), 0] + 1)))
+
+    def run(table: pa.Table, answered: pa.Table) -> pa.Table:
+        hashes, counted = known.value
+        texts = [_words(t) for t in table["text"].to_pylist()]
+        pieces, first = _pieces(texts)
+        codes, starts = byte_model.grams(pieces)
+        codes, place = np.unique(codes, return_inverse=True)
+        found = np.empty(len(codes), np.float32)
+        found[_by_bucket(codes, chunks)[0]] = np.frombuffer(b"".join(answered.sort_by("bucket")["log10"].to_pylist()), "<f4")
+        scores = np.add.reduceat(found[place].astype(np.float64), starts[first])
+        out: list[tuple] = []
+        for text in texts:
+            words = _hashes(text)
+            at = np.searchsorted(hashes, words)
+            hit = hashes[at] == words
+            out.append((len(words), int(hit.sum()), float(counted[at[hit]].sum()), words[~hit]))
+        kinds = {"n_tokens": pa.int64(), "n_known": pa.int64(), "counted": pa.float64(), "rare": pa.list_(pa.int64())}
+        arrays = {c: pa.array([r[k] for r in out], t) for k, (c, t) in enumerate(kinds.items())}
+        return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"], **arrays, "score": scores})
+
+    looked_up = rows.groupBy("chunk").cogroup(answers(asked, trunk).groupBy("chunk")).applyInArrow(
+        run, "doc_id long, held_out boolean, n_tokens long, n_known long, counted double, rare array<long>, score double"
     )
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counted, scores = known.value
-        for batch in batches:
-            out: list[tuple] = []
-            for text in batch.column(1):
-                words = _hashes([*(text.as_py() or b"").lower().split(), END])
-                at = np.searchsorted(hashes, words)
-                hit = hashes[at] == words
-                found = at[hit]
-                out.append((len(words), len(found), float(counted[found].sum()), float(scores[found].sum()), words[~hit]))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-            arrays = [pa.array([r[k] for r in out], t) for k, t in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *arrays], ["doc_id", "held_out", "n_tokens", "n_known", "counted", "score", "rare"])
-
-    looked_up = rows.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, counted double, score double, rare array<long>")
     looked_up = looked_up.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare = looked_up.select("row", F.explode("rare").alias("hash")).join(_scored(counts.where(~frequent), model).hint("merge"), "hash")
-    rare = rare.groupBy("row").agg(
-        F.count_if(F.col("n") > 0).alias("r_known"), F.sum(F.log10(F.col("n") + 1)).alias("r_counted"), F.sum("log10").alias("r_score")
-    )
+    rare = looked_up.select("row", F.explode("rare").alias("hash")).join(_hashed(counts.where(~frequent)).hint("merge"), "hash")
+    rare = rare.groupBy("row").agg(F.count_if(F.col("n") > 0).alias("r_known"), F.sum(F.log10(F.col("n") + 1)).alias("r_counted"))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return looked_up.drop("rare").join(rare, "row", "left").select(
         "doc_id",
@@ -153,5 +222,5 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
         plus("n_known", "r_known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (plus("counted", "r_counted") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        plus("score", "r_score").alias("score"),
+        "score",
     )

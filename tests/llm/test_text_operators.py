@@ -192,11 +192,28 @@ def test_likelihoods(docs, texts):
         assert r["score"] < 0
 
 
+def byte_log10(trained: dict[bytes, int], asked: list[bytes]) -> np.ndarray:
+    """Log10 probabilities of the last bytes of ``asked``, each after the bytes before it."""
+    code = lambda g: int.from_bytes(g[-2::-1].ljust(byte_model.DEPTH, b" ") + g[-1:])
+    counts = dict.fromkeys(map(code, asked), 0) | {code(g): n for g, n in trained.items()}
+    codes = np.array(sorted(counts))
+    n = np.array([counts[c] for c in codes.tolist()])
+    found = byte_model.log10(codes, n, byte_model.trunk(*byte_model.trunk_parts(codes, n)))
+    return found[np.searchsorted(codes, [code(g) for g in asked])]
+
+
 def test_byte_model_is_a_distribution():
-    codes = np.array([0 << 56 | 97, 0 << 56 | 98, 1 << 56 | 97 << 8 | 98], np.uint64)
-    model = byte_model.ContextTrees(codes, np.array([5, 9, 5]))
-    assert np.allclose((10.0 ** model.log10.astype(float)).sum(axis=1), 1, atol=1e-5)
-    assert model.log10[1, 98] > model.log10[0, 98]
+    trained = {b"a": 5, b"b": 9, b"ab": 5, b"xyzab": 20, b"xyzac": 1}
+    for context in (b"", b"a", b"xyza", b"never", b"yza"):
+        assert (10 ** byte_log10(trained, [context + bytes([c]) for c in range(256)])).sum() == pytest.approx(1)
+    after, alone = byte_log10(trained, [b"ab", b"b"])
+    assert after > alone
+
+
+def test_rare_contexts_count_in_large_collections():
+    """A context seen 400 times among 100 million bytes still decides what follows it."""
+    trained = {b"e": 10**8, b"qzjxke": 3, b"qzjxkw": 400}
+    assert byte_log10(trained, [b"qzjxkw"])[0] > np.log10(0.9)
 
 
 def test_toxicity_on_held_out_texts(spark):
