@@ -2,10 +2,10 @@
 
 A text is read as its words, each closed by a blank, with one more blank as its end. Every
 byte is eight binary decisions; each decision node has its own tree over the bytes before it,
-up to ``DEPTH`` back and not beyond the word. Every context keeps a Krichevsky-Trofimov
-estimate from all training texts, and a byte's probability mixes the estimates of all depths,
-weighted by how well trees that end there code the training data. Where training texts never
-had the longer contexts, the longest one they had decides.
+up to ``DEPTH`` back, across words. Every context keeps a Krichevsky-Trofimov estimate from
+all training texts, and a byte's probability mixes the estimates of all depths, weighted by
+how well trees that end there code the training data. Where training texts never had the
+longer contexts, the longest one they had decides.
 
 No context is left out. Contexts with the same last ``TRUNK + 1`` bytes form a branch, and
 branches are worked out apart from each other. Below them, the trunk joins all branches; it
@@ -40,14 +40,14 @@ def _kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return out
 
 
-def grams(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the pieces, and the blank after each: its ``DEPTH`` predecessors, the
-    nearest first, and itself as one number; and where each piece's numbers start."""
+def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the texts, and the blank after each: its ``DEPTH`` predecessors, the
+    nearest first, and itself as one number; and where each text's numbers start."""
     gap = b" " * DEPTH
-    text = np.frombuffer(gap + b" ".join([p + gap[1:] for p in pieces]) + b" ", np.uint8)
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
+    text = np.frombuffer(gap + b" ".join([t + gap[1:] for t in texts]) + b" ", np.uint8)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     starts = np.cumsum(lengths) - lengths
-    own = np.arange(int(lengths.sum())) + np.repeat(np.arange(len(pieces)) * (DEPTH - 1) + DEPTH, lengths)
+    own = np.arange(int(lengths.sum())) + np.repeat(np.arange(len(texts)) * (DEPTH - 1) + DEPTH, lengths)
     codes = text[own].astype(np.int64)
     for k in range(1, DEPTH + 1):
         codes |= text[own - k].astype(np.int64) << 8 * (DEPTH + 1 - k)

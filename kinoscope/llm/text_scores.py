@@ -85,12 +85,6 @@ def _words(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def _pieces(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray]:
-    """What the byte model reads apart, and each text's first piece."""
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    return [w for words in texts for w in words], np.cumsum(sizes) - sizes
-
-
 def _by_bucket(codes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of sorted grams by bucket, and where each bucket starts in it."""
     mixed = byte_model.branch(codes) * 0x9E3779B1 & 0xFFFFFFFF
@@ -103,9 +97,8 @@ def asked_grams(rows: DataFrame, buckets: int) -> DataFrame:
     """``(chunk, bucket, size, codes, counts)``: each chunk's distinct grams and how often its training texts have them."""
 
     def run(table: pa.Table) -> pa.Table:
-        pieces, first = _pieces([_words(t) for t in table["text"].to_pylist()])
-        codes, starts = byte_model.grams(pieces)
-        trains = np.repeat(~table["held_out"].to_numpy(), np.diff(np.r_[starts[first], len(codes)]))
+        codes, starts = byte_model.grams([b" ".join(_words(t)) for t in table["text"].to_pylist()])
+        trains = np.repeat(~table["held_out"].to_numpy(), np.diff(np.r_[starts, len(codes)]))
         seen, n = np.unique(codes[trains], return_counts=True)
         codes = np.unique(np.r_[seen, np.unique(codes[~trains])])
         counts = np.zeros(len(codes), np.int64)
@@ -192,12 +185,11 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
     def run(table: pa.Table, answered: pa.Table) -> pa.Table:
         hashes, counted = known.value
         texts = [_words(t) for t in table["text"].to_pylist()]
-        pieces, first = _pieces(texts)
-        codes, starts = byte_model.grams(pieces)
+        codes, starts = byte_model.grams([b" ".join(words) for words in texts])
         codes, place = np.unique(codes, return_inverse=True)
         found = np.empty(len(codes), np.float32)
         found[_by_bucket(codes, chunks)[0]] = np.frombuffer(b"".join(answered.sort_by("bucket")["log10"].to_pylist()), "<f4")
-        scores = np.add.reduceat(found[place].astype(np.float64), starts[first])
+        scores = np.add.reduceat(found[place].astype(np.float64), starts)
         out: list[tuple] = []
         for text in texts:
             words = _hashes(text)

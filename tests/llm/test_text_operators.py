@@ -216,6 +216,16 @@ def test_rare_contexts_count_in_large_collections():
     assert byte_log10(trained, [b"qzjxkw"])[0] > np.log10(0.9)
 
 
+def test_word_order_changes_the_likelihood(spark):
+    """Made-up sentences: the same words in their usual order and shuffled."""
+    find_package(spark)
+    usual = "the cat sat on a mat by the old door"
+    rows = [(n, usual) for n in range(50)] + [(50, usual), (51, "mat the a door on old sat the by cat")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in text_scores.score(table, F.col("doc_id") >= 50).collect()}
+    assert scores[50] > scores[51] + 5
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up texts; a fifth of them holds an invented insult stem that the labels name."""
     find_package(spark)
