@@ -38,9 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the token ids of each text."""
+    """Add the token ids of each text, and its ``slot`` and ``offset`` in the mix; rows are sorted by these."""
     find_package(spark)
-    return bpe.encode(docs, bpe.read_ranks())
+    return bpe.encode(source_mix.in_mixed_order(docs, with_places=True), bpe.read_ranks())
 
 
 STAGES = [

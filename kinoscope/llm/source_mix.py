@@ -119,10 +119,14 @@ def mix(
     return rows.select("doc_id", "source", "n_chars", "offset", "block", slot.cast("long").alias("slot"))
 
 
-def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, int] | None = None) -> DataFrame:
-    """``docs`` with all its rows and columns, laid out in the order of the mix."""
+def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, int] | None = None, with_places: bool = False) -> DataFrame:
+    """``docs`` with all its rows and columns, laid out in the order of the mix.
+
+    Files are not always read in the order they were written; ``with_places`` adds ``slot``
+    and ``offset``, by which readers can restore it."""
     places = mix(docs, weights).groupBy("doc_id").agg(F.min(F.struct("slot", "offset")).alias("__place"))
     places = places.withColumnRenamed("doc_id", "__id")
     rows = docs.join(places.hint("merge"), docs["doc_id"].eqNullSafe(places["__id"]))
     order = ["__place.slot", "__place.offset"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select(*[docs[f"`{c}`"] for c in docs.columns])
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.select(*[docs[f"`{c}`"] for c in docs.columns], *(order if with_places else []))

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from kinoscope.llm import bpe, byte_model, quality_rules, repeated_text, revisits, simhash, source_mix, text_scores
 from kinoscope.llm import token_counts, toxicity, vector_search
 from kinoscope.llm.text import find_package
@@ -140,6 +141,14 @@ def test_mix_places_every_document_once(docs, texts):
     assert out.columns == docs.columns and out.count() == len(texts)
 
 
+def test_encoded_corpus_keeps_the_order_of_the_mix(spark, docs):
+    """The mix is read back from several files in another order."""
+    places = {r["doc_id"]: (r["slot"], r["offset"]) for r in source_mix.mix(docs).collect()}
+    rows = corpus_pipeline.encode_texts(spark, docs.orderBy(F.desc("doc_id")), "").collect()
+    assert {r["doc_id"]: (r["slot"], r["offset"]) for r in rows} == places
+    assert [(r["slot"], r["offset"]) for r in rows] == sorted(places.values())
+
+
 def test_encoding_equals_the_public_library(docs, texts):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
