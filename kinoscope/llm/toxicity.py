@@ -6,8 +6,10 @@ without trusting any single one, how often each voter speaks on toxic and on cle
 and discounts voters that say the same thing. Human labels are one more, strong voter. Its
 posterior labels train a linear classifier over word beginnings, which scores every text.
 
-Beginnings are counted over all labelled training texts; the label model and the classifier
-are fitted on at most ``FIT_ROWS`` of them. NULL and empty texts get the score of a text
+Beginnings are counted over all labelled training texts, and each that is frequent and
+telling enough gets a vote and a weight. The label model and the classifier are fitted on at
+most ``FIT_ROWS`` texts. Beginnings that too few of these have get their weight from the counts
+over all labelled texts that the fitted ones do not already mark as toxic. NULL and empty texts get the score of a text
 without any known beginning. Texts are scored one by one, so repeated rows get equal
 scores. Without labelled texts every score is 0.
 """
@@ -23,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FIT_ROWS = 20_000
-MAX_STEMS = 500
 MIN_TOXIC_TEXTS = 3
+PENALTY = 0.1
 MAX_CACHED_WORDS = 300_000
+PAIRS_AT_ONCE = 4_000_000
 EDGES = "\"'([{<*_-.,;:!?)]}>|#%$&"
 
 # Insults that mark a text as toxic in most contexts.
@@ -33,9 +36,9 @@ INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 
 
 def stems(word: str) -> tuple[str, ...]:
-    """The beginnings by which a word is known: its first four and five letters."""
+    """The beginnings by which a word is known: its first four and five letters, or all of a shorter one."""
     word = word.strip(EDGES)
-    return tuple({word[:4], word[:5]}) if len(word) > 3 else ()
+    return tuple({word[:4], word[:5]}) if word else ()
 
 
 def text_stems(text: str | None) -> set[str]:
@@ -59,22 +62,69 @@ def stem_counts(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def posterior_labels(votes: np.ndarray, share: float, steps: int = 50) -> np.ndarray:
-    """The probability that each row is toxic, from a rows x voters matrix of 0 and 1.
+class Marks:
+    """A matrix of 0 and 1, kept as the row and column of each 1, ordered by row."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]):
+        self.rows, self.columns, self.shape = rows, columns, shape
+
+    def by_row(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.columns], self.shape[0])
+
+    def by_column(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, weights[self.rows], self.shape[1])
+
+    def together(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of columns that share rows, each column with itself included, and how many rows."""
+        sizes = np.bincount(self.rows, minlength=self.shape[0])
+        ends, partners = np.cumsum(sizes), sizes[self.rows]
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        done, pairs = 0, np.cumsum(partners)
+        while done < len(self.rows):
+            until = max(done + 1, int(np.searchsorted(pairs, (pairs[done - 1] if done else 0) + PAIRS_AT_ONCE)))
+            n = partners[done:until]
+            nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            other = self.columns[np.repeat((ends - sizes)[self.rows[done:until]], n) + nth]
+            new, m = np.unique(np.repeat(self.columns[done:until], n) * self.shape[1] + other, return_counts=True)
+            keys, place = np.unique(np.r_[keys, new], return_inverse=True)
+            counts = np.bincount(place, np.r_[counts, m]).astype(np.int64)
+            done = until
+        return keys // self.shape[1], keys % self.shape[1], counts
+
+
+def _marks(found: list[list[int]], columns: int) -> Marks:
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return Marks(np.repeat(np.arange(len(found)), sizes), np.fromiter((c for x in found for c in x), np.int64, int(sizes.sum())), (len(found), columns))
+
+
+def posterior_labels(votes: Marks, labels: np.ndarray, share: float, steps: int = 50) -> np.ndarray:
+    """The probability that each row is toxic, from the marks of all voters, starting at the labels.
 
     Expectation maximisation over how often each voter speaks on either kind of text. After
-    each step, voters that agree beyond what the labels explain share one vote's weight."""
+    each step, voters that agree beyond what the labels explain share one vote's weight; the
+    last voter, the human labels, keeps its own and counts as almost never wrong."""
     n, m = votes.shape
-    posterior = np.clip(votes.max(axis=1) * 0.9, 0.05, 0.9)
+    first, second, both = votes.together()
+    posterior = np.clip(labels * 0.9, 0.05, 0.9)
     for _ in range(steps):
-        toxic, clean = posterior.sum(), n - posterior.sum()
-        speaks = np.clip((posterior @ votes + 0.5) / (toxic + 1), 1e-4, 1 - 1e-4), np.clip(((1 - posterior) @ votes + 0.5) / (clean + 1), 1e-4, 1 - 1e-4)
-        rest = votes - np.outer(posterior, speaks[0]) - np.outer(1 - posterior, speaks[1])
-        spread = np.sqrt((rest**2).mean(axis=0)) + 0.01
-        related = np.abs(rest.T @ rest / n / np.outer(spread, spread))
-        weight = 1 / np.where(related > 0.3, related, 0).sum(axis=1).clip(1)
-        says = weight * np.log(speaks[0] / speaks[1]), weight * np.log((1 - speaks[0]) / (1 - speaks[1]))
-        odds = np.log(share / (1 - share)) + votes @ says[0] + (1 - votes) @ says[1]
+        clean = 1 - posterior
+        on = votes.by_column(posterior), votes.by_column(clean)
+        a, b = (np.clip((x + 0.5) / (total + 1), 1e-4, 1 - 1e-4) for x, total in zip(on, (posterior.sum(), clean.sum())))
+        a[-1], b[-1] = 1 - 1e-4, 1e-4
+        squares = posterior @ posterior, posterior @ clean, clean @ clean
+
+        def rest(i, j, shared):
+            """The sum over all rows of what voters i and j say beyond what the labels explain."""
+            explained = a[j] * on[0][i] + b[j] * on[1][i] + a[i] * on[0][j] + b[i] * on[1][j]
+            return shared - explained + a[i] * a[j] * squares[0] + (a[i] * b[j] + a[j] * b[i]) * squares[1] + b[i] * b[j] * squares[2]
+
+        every = np.arange(m)
+        spread = np.sqrt(np.maximum(rest(every, every, on[0] + on[1]), 0) / n) + 0.01
+        related = np.abs(rest(first, second, both)) / n / (spread[first] * spread[second])
+        weight = 1 / np.bincount(first, np.where(related > 0.3, related, 0), m).clip(1)
+        weight[-1] = 1
+        speaks, silent = weight * np.log(a / b), weight * np.log((1 - a) / (1 - b))
+        odds = np.log(share / (1 - share)) + silent.sum() + votes.by_row(speaks - silent)
         new = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(new - posterior).max() < 1e-4:
             break
@@ -82,30 +132,49 @@ def posterior_labels(votes: np.ndarray, share: float, steps: int = 50) -> np.nda
     return posterior
 
 
-def _linear(features: np.ndarray, target: np.ndarray, steps: int = 200, penalty: float = 2e-4) -> np.ndarray:
-    """Logistic regression with an intercept (first weight) by accelerated gradient steps."""
-    x = np.c_[np.ones(len(features), np.float32), features]
-    direction = np.ones(x.shape[1], np.float32)
+def _linear(features: Marks, target: np.ndarray, steps: int = 200) -> np.ndarray:
+    """Logistic regression with an intercept (first weight) by accelerated gradient steps.
+
+    The penalty is one over the variance expected of weights: frequent features explain the texts
+    they share with rare ones, and a rare one that stands alone still gets its weight."""
+    n = features.shape[0]
+    size = np.sqrt(np.maximum(features.by_column(np.ones(n)), 1) / n)
+    times = lambda w: w[0] + features.by_row(w[1:] / size)
+    back = lambda r: np.r_[r.sum(), features.by_column(r) / size]
+    direction = np.ones(features.shape[1] + 1)
     for _ in range(30):  # power iteration: the steepest curvature sets the step
-        direction = x.T @ (x @ direction)
+        direction = back(times(direction))
         steepest = np.linalg.norm(direction)
         direction /= steepest
-    scale = 3.5 * len(x) / steepest
-    w = ahead = np.zeros(x.shape[1], np.float32)
+    scale = 3.5 / (steepest / n + 4 * PENALTY)
+    drawn = np.r_[0, PENALTY / n / size**2]
+    w = ahead = np.zeros(features.shape[1] + 1)
     for k in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
-        new = ahead - scale * (x.T @ (p - target) / len(x) + penalty * np.r_[0, ahead[1:]]).astype(np.float32)
+        p = 1 / (1 + np.exp(-np.clip(times(ahead), -30, 30)))
+        new = ahead - scale * (back(p - target) / n + drawn * ahead)
         ahead = new + k / (k + 3) * (new - w)
         w = new
-    return w
+    return np.r_[w[0], w[1:] / size]
+
+
+def _alone(toxic: np.ndarray, clean: np.ndarray, intercept: float) -> np.ndarray:
+    """The weight the same regression gives a feature that nothing else in its texts explains."""
+    low, high = np.zeros(len(toxic)), toxic / PENALTY
+    for _ in range(40):
+        w = (low + high) / 2
+        more = toxic - (toxic + clean) / (1 + np.exp(-(intercept + w))) - PENALTY * w > 0
+        low, high = np.where(more, w, low), np.where(more, high, w)
+    return low
 
 
-def _matrix(texts: list[set[str]], names: list[str]) -> np.ndarray:
-    place = {s: i for i, s in enumerate(names)}
-    out = np.zeros((len(texts), len(names)), np.float32)
-    for row, found in zip(out, texts):
-        row[[place[s] for s in found if s in place]] = 1
-    return out
+def _unfitted(labelled: DataFrame, model: tuple[float, dict[str, float]], names: list[str]) -> dict[str, float]:
+    """Weights of beginnings that too few fitted texts have, from all texts that ``model`` does not mark."""
+    unmarked = score(labelled, model).where("score < 0.5").select("doc_id").distinct()
+    counts = stem_counts(labelled.join(unmarked, "doc_id", "left_semi")).where("toxic > 0")
+    counts = counts.join(labelled.sparkSession.createDataFrame(pa.table({"stem": names})), "stem").toArrow()
+    alone = dict(zip(counts["stem"].to_pylist(), _alone(counts["toxic"].to_numpy(), counts["clean"].to_numpy(), model[0]).tolist()))
+    # Words have both beginnings, so the longer one only adds what it says beyond the shorter.
+    return {s: w - (alone.get(s[:4], 0.0) if len(s) > 4 else 0.0) for s, w in alone.items()}
 
 
 def fit(labelled: DataFrame) -> tuple[float, dict[str, float]]:
@@ -115,7 +184,7 @@ def fit(labelled: DataFrame) -> tuple[float, dict[str, float]]:
         return (30.0 if share else -30.0), {}
     lift = F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * ((1 - share) / share))
     useful = stem_counts(labelled).where(F.col("toxic") >= MIN_TOXIC_TEXTS).withColumn("lift", lift).where("lift > 1.5")
-    names = [r["stem"] for r in useful.orderBy(F.desc(F.col("lift") * F.sqrt("toxic")), "stem").limit(MAX_STEMS).collect()]
+    names = useful.select("stem").orderBy("stem").toArrow()["stem"].to_pylist()
 
     shared = labelled.sparkSession.sparkContext.broadcast(frozenset(names))
 
@@ -132,11 +201,17 @@ def fit(labelled: DataFrame) -> tuple[float, dict[str, float]]:
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(FIT_ROWS)
     rows = labelled.join(F.broadcast(sample), "doc_id", "left_semi").select("text", "toxic")
     rows = rows.mapInArrow(run, "found array<string>, patterns array<int>, toxic int").toArrow()
-    features = _matrix([set(x) for x in rows["found"].to_pylist()], names)
-    labels = rows["toxic"].to_numpy()
-    voters = np.c_[features[:, :200], np.array(rows["patterns"].to_pylist(), np.float32), labels]
-    weights = _linear(features, posterior_labels(voters, share))
-    return float(weights[0]), dict(zip(names, weights[1:].tolist()))
+    place, labels = {s: i for i, s in enumerate(names)}, rows["toxic"].to_numpy()
+    found = [[place[s] for s in x] for x in rows["found"].to_pylist()]
+    patterns = [np.flatnonzero(x).tolist() for x in np.c_[np.array(rows["patterns"].to_pylist()), labels]]
+    voters = _marks([x + [len(names) + k for k in more] for x, more in zip(found, patterns)], len(names) + 4)
+    features = _marks(found, len(names))
+    weights = _linear(features, posterior_labels(voters, labels, share))
+    fitted = features.by_column(labels) >= MIN_TOXIC_TEXTS
+    model = float(weights[0]), {s: w for s, w, known in zip(names, weights[1:].tolist(), fitted) if known}
+    if not fitted.all():
+        model[1].update(_unfitted(labelled, model, [s for s, known in zip(names, fitted) if not known]))
+    return model
 
 
 def score(docs: DataFrame, model: tuple[float, dict[str, float]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

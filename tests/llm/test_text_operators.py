@@ -245,6 +245,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((scores[i] >= 0.5) == bool(toxic) for i, _, toxic in rows if i >= 300) and scores[400] < 0.5
 
 
+@pytest.mark.parametrize("fit_rows", [20_000, 400])
+def test_rare_and_short_insults_count(spark, monkeypatch, fit_rows):
+    """Made-up texts with 700 invented insults of three to five letters, each in few texts."""
+    monkeypatch.setattr(toxicity, "FIT_ROWS", fit_rows)
+    find_package(spark)
+    rng = random.Random(6)
+    letters = "bdfgklmnprstvz"
+    insults = rng.sample([a + v + b for a in letters for v in "aeiou" for b in letters], 350)
+    insults += [f"q{w}{'x' * (n % 2)}" for n, w in enumerate(insults)]
+    text = lambda *more: " ".join([*(rng.choice(WORDS) for _ in range(12)), *more])
+    rows = [(text(w), 1) for w in insults for _ in range(4)] + [(text("calm"), 0) for _ in range(6000)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(i, text(w)) for i, w in enumerate([*insults, *["calm"] * 100])], "doc_id long, text string")
+    marked = {r["doc_id"] for r in toxicity.score(asked, toxicity.fit(table)).where("score >= 0.5").collect()}
+    assert marked == set(range(len(insults)))
+
+
 def test_revisits_take_the_latest_confirmed_response(spark):
     """Made-up crawl records of one page under two spellings, and of an unknown page."""
     find_package(spark)
