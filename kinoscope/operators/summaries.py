@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinoscope import presets
@@ -46,7 +46,9 @@ def value_counts(view: DataFrame, col: str, label: str = "Unknown") -> DataFrame
 
 def summary_kpis(view: DataFrame, catalog: DataFrame) -> DataFrame:
     """Titles and mean score, episodes and members of the view, plus the number of
-    distinct genres of the whole catalog (which ignores the filters)."""
+    distinct genres of the whole catalog (which ignores the filters).
+
+    The two one-row results are stacked and merged, which needs no join."""
     kpis = view.agg(
         F.count(F.lit(1)).alias("titles"),
         F.avg("score").alias("avg_score"),
@@ -54,14 +56,15 @@ def summary_kpis(view: DataFrame, catalog: DataFrame) -> DataFrame:
         F.avg("members").alias("avg_members"),
     )
     genres = count_distinct_items(catalog, "genres_list").select(F.col("n").alias("available_genres"))
-    return kpis.crossJoin(genres)
+    both = kpis.unionByName(genres, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in both.columns])
 
 
-def dataset_shape(view: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Rows before and after filtering, and the number of catalog columns."""
-    total = catalog.agg(F.count(F.lit(1)).alias("rows_total"))
-    filtered = view.agg(F.count(F.lit(1)).alias("rows_filtered"))
-    return total.crossJoin(filtered).withColumn("columns", F.lit(len(catalog.columns)).cast("long"))
+def dataset_shape(catalog: DataFrame, in_view: Column, columns: int) -> DataFrame:
+    """Rows before and after filtering, in one pass, and the number of catalog columns."""
+    return catalog.agg(
+        F.count(F.lit(1)).alias("rows_total"), F.count_if(in_view).alias("rows_filtered")
+    ).withColumn("columns", F.lit(columns).cast("long"))
 
 
 def missing_profile(catalog: DataFrame, cols: Sequence[str] = presets.MISSING_PROFILE_COLUMNS) -> DataFrame:

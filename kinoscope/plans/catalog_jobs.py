@@ -43,8 +43,24 @@ def default_bounds(spark: SparkSession, root: str) -> filters.Bounds:
 def catalog_view(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """The enriched catalog under a faceted filter; the default spec gives the default view."""
     spec = spec or FilterSpec()
-    bounds = default_bounds(spark, root) if spec.score_range is None or spec.year_range is None else None
-    return filters.filter_catalog(load_catalog(spark, root), spec, bounds)
+    return filters.filter_catalog(load_catalog(spark, root), spec, _bounds_for(spark, root, spec))
+
+
+def _bounds_for(spark: SparkSession, root: str, spec: FilterSpec) -> filters.Bounds | None:
+    """The default bounds, if the filter leaves a range open."""
+    return default_bounds(spark, root) if spec.score_range is None or spec.year_range is None else None
+
+
+def _checked_details(spark: SparkSession, root: str) -> DataFrame:
+    """The raw title export, after the one-to-one check of the keys of both inputs."""
+    details, stats_ = load_inputs(spark, root)
+    joins.assert_unique_keys(details, stats_)
+    return details
+
+
+def all_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The whole catalog for jobs that read no audience counts: without the join."""
+    return features.details_features(_checked_details(spark, root))
 
 
 def titles_view(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
@@ -53,9 +69,8 @@ def titles_view(spark: SparkSession, root: str, spec: FilterSpec | None = None)
     Repeated keys still fail the job. The score range is also applied to the raw column, where
     the Parquet reader can skip row groups by it."""
     spec = spec or FilterSpec()
-    details, stats_ = load_inputs(spark, root)
-    joins.assert_unique_keys(details, stats_)
-    bounds = default_bounds(spark, root) if spec.score_range is None or spec.year_range is None else None
+    details = _checked_details(spark, root)
+    bounds = _bounds_for(spark, root, spec)
     if not spec.include_unscored:
         details = details.where(F.col("score").between(*(spec.score_range or (bounds.score_min, bounds.score_max))))
     return filters.filter_catalog(features.details_features(details), spec, bounds)
@@ -76,6 +91,20 @@ def enrich_catalog(spark: SparkSession, root: str, output: str | None = None) ->
     return spark.read.parquet(output)
 
 
+def csv_catalog_load(
+    spark: SparkSession, folder: str, output: str | None = None, multi_line: bool = True
+) -> DataFrame:
+    """The enriched catalog from the two CSV exports ``details.csv`` and ``stats.csv`` of a
+    folder, written as Parquet: the same rows as ``enrich_catalog`` gives for Parquet inputs.
+
+    Columns are found by their header names. The error for an incomplete delivery names
+    every absent file and column; a repeated title id fails the job before it writes."""
+    t = read_tables(spark, folder, ["details", "stats"], "csv", multi_line)
+    output = output or job_folder(spark, "enriched_catalog")
+    features.enrich_catalog(t["details"], t["stats"]).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Title ids that repeat in either input, with the side and the number of rows."""
     details, stats_ = load_inputs(spark, root)
@@ -157,12 +186,12 @@ def title_search(
 
 def distinct_types(spark: SparkSession, root: str) -> DataFrame:
     """Formats present in the whole catalog, numbered in code-point order."""
-    return summaries.distinct_values(load_catalog(spark, root), "type")
+    return summaries.distinct_values(all_titles(spark, root), "type")
 
 
 def distinct_genres(spark: SparkSession, root: str) -> DataFrame:
     """Distinct genres of the whole catalog, numbered in code-point order."""
-    return summaries.distinct_items(load_catalog(spark, root), "genres_list", "genre")
+    return summaries.distinct_items(all_titles(spark, root), "genres_list", "genre")
 
 
 # ----------------------------------------------------------------------------- default-view summaries
@@ -170,21 +199,26 @@ def distinct_genres(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_kpis(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Headline figures of the default view plus the unfiltered genre count."""
-    catalog = load_catalog(spark, root)
-    view = filters.filter_catalog(catalog, spec, default_bounds(spark, root))
-    return summaries.summary_kpis(view, catalog)
+    spec = spec or FilterSpec()
+    titles = all_titles(spark, root)
+    return summaries.summary_kpis(filters.filter_catalog(titles, spec, _bounds_for(spark, root, spec)), titles)
+
+
+def catalog_columns(spark: SparkSession, root: str) -> list[str]:
+    """The enriched catalog's columns, known from the declared schemas without any work."""
+    return features.enrich_catalog(*load_inputs(spark, root), check_keys=False).columns
 
 
 def dataset_shape(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
     """Rows before and after the default filter, and the catalog's column count."""
-    catalog = load_catalog(spark, root)
-    view = filters.filter_catalog(catalog, spec, default_bounds(spark, root))
-    return summaries.dataset_shape(view, catalog)
+    spec = spec or FilterSpec()
+    in_view = filters.catalog_predicate(spec, _bounds_for(spark, root, spec))
+    return summaries.dataset_shape(all_titles(spark, root), in_view, len(catalog_columns(spark, root)))
 
 
 def missing_profile(spark: SparkSession, root: str) -> DataFrame:
     """Percent missing of six key columns over the whole catalog."""
-    return summaries.missing_profile(load_catalog(spark, root))
+    return summaries.missing_profile(all_titles(spark, root))
 
 
 def type_counts(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
@@ -234,7 +268,7 @@ def studio_tier_summary(spark: SparkSession, root: str, spec: FilterSpec | None
     return summaries.studio_tier_summary(titles_view(spark, root, spec))
 
 
-def _checked_length(n: int) -> int:
+def checked_length(n: int) -> int:
     if not 5 <= n <= 30:
         raise ValueError(f"a ranking has 5 to 30 rows, not {n}")
     return n
@@ -242,12 +276,12 @@ def _checked_length(n: int) -> int:
 
 def top_genres(spark: SparkSession, root: str, n: int = presets.TOP_N, spec: FilterSpec | None = None) -> DataFrame:
     """The n most frequent genres of the default view."""
-    return summaries.top_items(genre_counts(spark, root, spec), "genre", _checked_length(n))
+    return summaries.top_items(genre_counts(spark, root, spec), "genre", checked_length(n))
 
 
 def top_studios(spark: SparkSession, root: str, n: int = presets.TOP_N, spec: FilterSpec | None = None) -> DataFrame:
     """The n best-scored primary studios among those with enough scored titles."""
-    return summaries.top_studios(studio_summary(spark, root, spec=spec), _checked_length(n))
+    return summaries.top_studios(studio_summary(spark, root, spec=spec), checked_length(n))
 
 
 def binge_category_counts(spark: SparkSession, root: str, spec: FilterSpec | None = None) -> DataFrame:
@@ -360,8 +394,7 @@ def approx_members_quantiles(
     spark: SparkSession, root: str, probs: Sequence[float] = (0.01, 0.25, 0.5, 0.75, 0.99), accuracy: int = 10000
 ) -> DataFrame:
     """Approximate quantiles of members over the whole catalog (rank error about 1/accuracy)."""
-    catalog = load_catalog(spark, root)
-    q = catalog.agg(
+    q = all_titles(spark, root).agg(
         F.percentile_approx("members", list(probs), accuracy).alias("q"), F.count("members").alias("n")
     ).where(F.col("n") > 0)
     rows = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.col("q")[i].alias("value")) for i, p in enumerate(probs)])

@@ -8,13 +8,13 @@ each result row as JSON, in one DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoscope import presets
 from kinoscope.operators import events, filters, models, sampling, stats, summaries
 from kinoscope.operators.filters import FilterSpec
-from kinoscope.plans.catalog_jobs import default_bounds, load_catalog
+from kinoscope.plans.catalog_jobs import checked_length, default_bounds, load_catalog
 from kinoscope.session import checkpoint_root
 from kinoscope.sources import read_table
 
@@ -39,11 +39,12 @@ def stack_sections(sections: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _materialised_view(spark: SparkSession, root: str, spec: FilterSpec | None) -> tuple[DataFrame, DataFrame]:
+def _materialised_view(spark: SparkSession, root: str, spec: FilterSpec | None) -> tuple[DataFrame, DataFrame, Column]:
+    """The catalog, its checkpointed view, and the filter between them."""
     checkpoint_root(spark)
     catalog = load_catalog(spark, root)
-    view = filters.filter_catalog(catalog, spec, default_bounds(spark, root))
-    return catalog, view.checkpoint(eager=True)
+    in_view = filters.catalog_predicate(spec or FilterSpec(), default_bounds(spark, root))
+    return catalog, catalog.where(in_view).checkpoint(eager=True), in_view
 
 
 def default_view_report(
@@ -51,7 +52,8 @@ def default_view_report(
 ) -> DataFrame:
     """The default view's KPIs, type, source, genre and studio tables, yearly and era
     trends, both samples and the explorer listing, from one materialised view."""
-    catalog, view = _materialised_view(spark, root, spec)
+    checked_length(top_n)
+    catalog, view, _ = _materialised_view(spark, root, spec)
     genre_counts = summaries.item_counts(view, "genres_list", "genre")
     studios = summaries.studio_summary(view)
     sections = {
@@ -74,10 +76,10 @@ def developer_profile_report(
 ) -> DataFrame:
     """The developer view: dataset shape, missingness, score histogram, box summary and outliers,
     scaling comparison with its histograms and correlation matrix, from one materialised view."""
-    catalog, view = _materialised_view(spark, root, spec)
-    scaled = stats.scale_features(view)
+    catalog, view, in_view = _materialised_view(spark, root, spec)
+    scaled = stats.scale_features(view).checkpoint(eager=True)
     sections = {
-        "dataset_shape": summaries.dataset_shape(view, catalog),
+        "dataset_shape": summaries.dataset_shape(catalog, in_view, len(catalog.columns)),
         "missing_profile": summaries.missing_profile(catalog).withColumn("__row", F.col("position")),
         "score_histogram": stats.histogram(view, "score").withColumn("__row", F.col("bin")),
         "score_box_summary": stats.box_summary(view, "score"),

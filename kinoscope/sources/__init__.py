@@ -5,7 +5,6 @@ from kinoscope.sources.tables import (
     MissingColumnError,
     MissingInputError,
     conform,
-    read_csv_table,
     read_table,
     read_tables,
     table_path,
@@ -17,7 +16,6 @@ __all__ = [
     "MissingColumnError",
     "MissingInputError",
     "conform",
-    "read_csv_table",
     "read_table",
     "read_tables",
     "table_path",

@@ -68,9 +68,12 @@ def test_counts_follow_after_a_failure_between_the_commits(spark, scratch, monke
 
 def test_text_numbers_and_missing_columns(spark):
     names = SCHEMAS["stats"].fieldNames()
-    rows = spark.createDataFrame([("1", "N/A", "1,000", "?", "5", "6.5", "")], ", ".join(f"{n} string" for n in names))
-    got = conform(rows, SCHEMAS["stats"], REQUIRED_COLUMNS["stats"], "stats").first()
-    assert tuple(got) == (1, None, 1000.0, None, 5.0, 6.5, None)
+    texts = [("1", "N/A", "1,000", "?", "5", " 6.5 ", ""), ("9007199254740993", "12d", "0x1p3", "Infinity", "1e2", ".5", "-3."), ("2.0", *"123456"), ("2.5", *"123456")]
+    rows = spark.createDataFrame(texts, ", ".join(f"{n} string" for n in names))
+    got = conform(rows, SCHEMAS["stats"], REQUIRED_COLUMNS["stats"], "stats").collect()
+    assert tuple(got[0]) == (1, None, None, None, 5.0, 6.5, None)
+    assert tuple(got[1]) == (2**53 + 1, None, None, None, 100.0, 0.5, -3.0)
+    assert got[2]["mal_id"] == 2 and got[3]["mal_id"] is None
     with pytest.raises(MissingColumnError, match="completed"):
         conform(rows.drop("completed"), SCHEMAS["stats"], REQUIRED_COLUMNS["stats"], "stats")
 
