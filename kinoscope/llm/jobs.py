@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kinoscope.llm import (
     bpe,
+    lexical_search,
+    private_data,
     quality_rules,
     repeated_text,
     simhash,
@@ -91,3 +93,18 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
     """Each document's token count before and after contact details are replaced."""
     return token_counts.edited_counts(read_documents(spark, root), bpe.read_ranks(rank_file))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that rank highest for the text of each benchmark item."""
+    return lexical_search.search(read_documents(spark, root), read_table(spark, root, "benchmark"), k=20)
+
+
+def document_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's personal identifiers: how many of each format, where these are (as a digest),
+    and where they and those found by their surroundings are."""
+    rows = private_data.find(read_documents(spark, root))
+    of = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in private_data.FORMATS]
+    formats = private_data.listed(F.filter("spans", lambda s: s["kind"] != private_data.OTHER))
+    return rows.select("doc_id", *counts, F.sha2(formats, 256).alias("base_sha256"), private_data.listed(F.col("spans")).alias("spans"))
