@@ -1,4 +1,4 @@
-"""Merging the catalog change feed into the title export."""
+"""The catalog change feed: merged into the title export, as a history, and as of a moment."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinoscope.operators.joins import KeyViolationError
+from kinoscope.operators.sequences import fill_forward, with_previous
 
 DETAIL_VALUE_COLUMNS = (
     "title",
@@ -62,3 +63,52 @@ def catalog_upsert(details: DataFrame, changes: DataFrame, key: str = "mal_id",
     keep = F.when(changed, F.col("w.op") == F.lit("upsert")).otherwise(F.col("d.__in_details").isNotNull())
     values = [F.when(changed, F.col(f"w.{c}")).otherwise(F.col(f"d.{c}")).alias(c) for c in DETAIL_VALUE_COLUMNS]
     return joined.where(keep).select(F.col(key), *values)
+
+
+def counted_changes(changes: DataFrame, key: str = "mal_id") -> DataFrame:
+    """One change per title and moment: that with the largest change_id. Copies of a change vanish."""
+    best = F.max(F.struct("change_id", "op", *DETAIL_VALUE_COLUMNS)).alias("w")
+    return changes.groupBy(key, "changed_at").agg(best).select(key, "changed_at", "w.*")
+
+
+def catalog_history(details: DataFrame, changes: DataFrame, key: str = "mal_id", check_keys: bool = True) -> DataFrame:
+    """Every version of every title with the time span in which it was valid.
+
+    The export's row is the first version (``valid_from`` NULL), each upsert the next; a
+    version ends at the title's next change, and a delete only ends one. A title's changes are
+    paired with their successors by times alone, a title with very many of them over several
+    tasks; the texts only move to meet their end."""
+    if check_keys:
+        assert_unique_titles(details, key)
+    counted = counted_changes(changes, key)
+    # The successor is the predecessor in reverse order.
+    moments = changes.select(key, "changed_at").distinct().withColumn("back", -F.unix_micros("changed_at"))
+    ends = with_previous(moments, [key], ["back"], ["changed_at"], prefix="next_")
+    first = changes.groupBy(key).agg(F.min("changed_at").alias("valid_to"))
+    columns = [key, "valid_from", "valid_to", "change_id", *DETAIL_VALUE_COLUMNS]
+    exported = details.join(first, key, "left").withColumns(
+        {"valid_from": F.lit(None).cast("timestamp"), "change_id": F.lit(None).cast("long")}
+    )
+    later = counted.where(F.col("op") == "upsert").join(
+        ends.select(key, "changed_at", F.col("next_changed_at").alias("valid_to")), [key, "changed_at"]
+    )
+    return exported.select(columns).unionByName(later.withColumnRenamed("changed_at", "valid_from").select(columns))
+
+
+def as_of_versions(events: DataFrame, changes: DataFrame, details: DataFrame, key: str = "mal_id") -> DataFrame:
+    """``events`` with the title's version at each event's time: ``in_catalog`` and ``change_id``
+    (NULL for the export's row, and when the title was not in the catalog).
+
+    Events and changes are put in one order of title and time, and each event takes the latest
+    change before it, so a popular title's events are spread over several tasks."""
+    start = F.lit("0001-01-01 00:00:00").cast("timestamp")
+    marks = counted_changes(changes, key).select(key, F.col("changed_at").alias("event_time"), (F.col("op") == "upsert").alias("live"), "change_id")
+    exported = details.select(key, start.alias("event_time"), F.lit(True).alias("live"), F.lit(None).cast("long").alias("change_id"))
+    marks = exported.unionByName(marks).select(key, "event_time", F.lit(-1).cast("long").alias("event_id"), F.struct("live", "change_id").alias("mark"))
+    rows = marks.unionByName(events.select(key, "event_time", "event_id"), allowMissingColumns=True)
+    # A change at the very time of an event counts, so changes come first.
+    rows = rows.withColumn("turn", (F.col("mark").isNull()).cast("int"))
+    filled = fill_forward(rows, [key], ["event_time", "turn", "event_id"], "mark", "version").where("turn = 1")
+    live = F.coalesce(F.col("version.live"), F.lit(False))
+    versions = filled.select("event_id", live.alias("in_catalog"), F.when(live, F.col("version.change_id")).alias("change_id"))
+    return events.join(versions, "event_id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinoscope import presets
@@ -324,3 +324,20 @@ def drop_progress(state: DataFrame, episodes: DataFrame) -> DataFrame:
     joined = dropped.join(episodes.select("mal_id", "episodes"), "mal_id", "left")
     share = F.when(F.col("episodes") > 0, F.col("avg_episodes_seen") / F.col("episodes"))
     return joined.select("mal_id", "episodes", "dropped_users", "avg_episodes_seen", share.alias("avg_share_seen"))
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Per month in which users joined and per month since: how many of them were active.
+
+    Months are UTC calendar months of valid updates, so copies change nothing. A user's months
+    are few, whatever their updates; a cohort's size is its activity in month 0."""
+    months = events.where(is_valid_status(F.col("status"))).select("user_id", utc_month(F.col("event_time")).alias("month")).distinct()
+    users = months.groupBy("user_id").agg(F.min("month").alias("cohort"), F.collect_list("month").alias("months"))
+    since = F.months_between("month", "cohort").cast("long")
+    active = users.select("cohort", F.explode("months").alias("month")).groupBy("cohort", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_users", size).select(
+        "cohort", "months_since", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )

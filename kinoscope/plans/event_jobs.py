@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinoscope import presets
 from kinoscope.operators import changes, events, features
 from kinoscope.operators.joins import KeyViolationError
 from kinoscope.session import job_folder
@@ -147,3 +148,56 @@ def catalog_upsert(spark: SparkSession, root: str, output: str | None = None) ->
     output = output or job_folder(spark, "merged_catalog")
     changes.catalog_upsert(t["details"], t["detail_changes"]).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
+
+
+def catalog_history(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every version of every title with its time span, written as a table: read the catalog as of
+    any date with ``valid_from`` NULL or not after it and ``valid_to`` NULL or after it."""
+    t = read_tables(spark, root, ["details", "detail_changes"])
+    output = output or job_folder(spark, "catalog_history")
+    changes.catalog_history(t["details"], t["detail_changes"]).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
+def catalog_refresh(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Bring the enriched catalog up to date from both feeds in one run.
+
+    Title changes are merged, audience counts rebuilt from the valid list updates, and all
+    features derived. Under ``output`` the run writes ``updates`` (valid and quarantined list
+    updates) and ``catalog``, which it returns. Both are replaced whole from all rows of the
+    feeds, so a rerun applies nothing twice."""
+    t = read_tables(spark, root, ["details", "detail_changes", "list_events"])
+    output = output or job_folder(spark, "catalog_refresh")
+    titles = changes.catalog_upsert(t["details"], t["detail_changes"])
+    updates, _ = write_validated_events(t["list_events"], f"{output}/updates")
+    counts = events.audience_counts(events.latest_state(updates))
+    counts = counts.select("mal_id", *[F.col(c).cast("double").alias(c) for c in (*presets.LIST_STATES, "total")])
+    # The merge and the grouping leave each title once.
+    features.enrich_catalog(titles, counts, check_keys=False).write.mode("overwrite").parquet(f"{output}/catalog")
+    return spark.read.parquet(f"{output}/catalog")
+
+
+VERSION_COLUMNS = ("type", "year_clean", "genres_list", "primary_studio", "Release_Era", "Source_Material_Encoded")
+
+
+def list_event_facts(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Every valid list update with its title's catalog data as they stood at that moment,
+    written as a table. A later change of the catalog never alters earlier facts."""
+    t = read_tables(spark, root, ["details", "detail_changes", "list_events"])
+    output = output or job_folder(spark, "list_event_facts")
+    updates, _ = write_validated_events(t["list_events"], f"{output}/updates")
+    updates = updates.select("event_id", "user_id", "mal_id", "status", "user_score", "event_time")
+    changes.assert_unique_titles(t["details"])
+    placed = changes.as_of_versions(updates, t["detail_changes"], t["details"])
+    exported = features.details_features(t["details"]).select("mal_id", F.lit(-1).cast("long").alias("version"), *VERSION_COLUMNS)
+    later = changes.counted_changes(t["detail_changes"]).where("op = 'upsert'")
+    later = features.details_features(later).select("mal_id", F.col("change_id").alias("version"), *VERSION_COLUMNS)
+    version = F.when(F.col("in_catalog"), F.coalesce("change_id", F.lit(-1)))
+    facts = placed.withColumn("version", version).join(exported.unionByName(later), ["mal_id", "version"], "left")
+    facts.select(*updates.columns, "in_catalog", "change_id", *VERSION_COLUMNS).write.mode("overwrite").parquet(f"{output}/facts")
+    return spark.read.parquet(f"{output}/facts")
+
+
+def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the users who joined in a month were active in each later month."""
+    return events.retention_cohorts(_events(spark, root))

@@ -8,6 +8,9 @@ each result row as JSON, in one DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +94,38 @@ def developer_profile_report(
     return stack_sections(sections)
 
 
+RECENT_SERIES = FilterSpec(
+    type="TV", genres=("Action", "Drama"), year_range=(2000, 2026), include_unscored=True, include_unknown_year=True
+)
+
+
+def as_figures(section: str, df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """A result table in long form: ``(section, item, metric, value)`` per row and non-key column.
+    ``item`` is the row's key as text, whole numbers without a fraction; ``all`` without a key."""
+    text = lambda c: F.col(c).cast("long").cast("string") if dict(df.dtypes)[c] == "double" else F.col(c).cast("string")
+    item = F.concat_ws("/", *map(text, keys)) if keys else F.lit("all")
+    figures = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in df.columns if c not in keys]
+    return df.select(F.lit(section).alias("section"), item.alias("item"), F.inline(F.array(*figures)))
+
+
+def filtered_view_report(spark: SparkSession, root: str, spec: FilterSpec = RECENT_SERIES) -> DataFrame:
+    """All summary tables, trends and statistics of the titles that a filter chooses, in long form;
+    no rows if it chooses none. Computed from one materialised view."""
+    catalog, view, _ = _materialised_view(spark, root, spec)
+    parts = [
+        as_figures("summary_kpis", summaries.summary_kpis(view, catalog)),
+        as_figures("type_counts", summaries.value_counts(view, "type"), ["type"]),
+        as_figures("source_summary", summaries.source_summary(view), ["Source_Material_Encoded"]),
+        as_figures("genre_counts", summaries.item_counts(view, "genres_list", "genre"), ["genre"]),
+        as_figures("studio_summary", summaries.studio_summary(view), ["primary_studio"]),
+        as_figures("yearly_trend", summaries.yearly_trend(view), ["year_clean"]),
+        as_figures("era_summary", summaries.era_summary(view), ["Release_Era"]),
+        as_figures("score_box_summary", stats.box_summary(view, "score")),
+        as_figures("correlation_matrix", stats.correlation_matrix(view), ["col_x", "col_y"]),
+    ]
+    return reduce(DataFrame.unionByName, parts).where(F.lit(not view.isEmpty()))
+
+
 def title_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Segments of the default view's titles by k-means on their standardized features."""
     catalog = load_catalog(spark, root)

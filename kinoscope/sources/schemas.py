@@ -70,7 +70,18 @@ DETAIL_CHANGES = _schema(
     *_DETAIL_FIELDS,
 )
 
+USER_LISTS = _schema(
+    ("entry_id", LongType()),
+    ("user_id", LongType()),
+    ("mal_id", LongType()),
+    ("status", StringType()),
+    ("user_score", IntegerType()),
+    ("is_favorite", BooleanType()),
+    ("added_at", TimestampType()),
+)
+
 SCHEMAS = {
+    "user_lists": USER_LISTS,
     "details": DETAILS,
     "stats": STATS,
     "list_events": LIST_EVENTS,
@@ -79,6 +90,7 @@ SCHEMAS = {
 
 # Columns that a feature or filter reads; others may be absent and read as NULL.
 REQUIRED_COLUMNS = {
+    "user_lists": ("entry_id", "user_id", "mal_id", "added_at"),
     "details": tuple(f.name for f in DETAILS.fields if f.name not in ("synopsis", "rank")),
     "stats": tuple(STATS.fieldNames()),
     "list_events": ("event_id", "user_id", "mal_id", "status", "event_time", "ingest_time"),
