@@ -14,6 +14,8 @@ has at most 256 ** TRUNK contexts at its top, whatever the size of the collectio
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 DEPTH = 6
@@ -54,6 +56,29 @@ def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes, starts
 
 
+def gram_slices(texts: Iterable[bytes], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``grams`` of about ``size`` bytes at a time: the texts' numbers, the grams, and where each
+    text's start. A longer text comes in several slices, each with the bytes before it in view."""
+    held: list[bytes] = []
+    first = bytes_held = 0
+    for n, text in enumerate(texts):
+        if held and bytes_held + len(text) > size:
+            yield np.arange(first, n), *grams(held)
+            held, bytes_held = [], 0
+        if len(text) <= size:
+            first = first if held else n
+            held.append(text)
+            bytes_held += len(text)
+            continue
+        for at in range(0, len(text) + 1, size):
+            seen = min(at, DEPTH)
+            codes = grams([text[at - seen : at + size]])[0]
+            # Only the last slice has the blank that closes the text.
+            yield np.array([n]), codes[seen : None if at + size > len(text) else -1], np.zeros(1, np.int64)
+    if held:
+        yield np.arange(first, first + len(held)), *grams(held)
+
+
 def branch(codes: np.ndarray) -> np.ndarray:
     """The last ``TRUNK + 1`` bytes before each gram's own."""
     return codes >> 8 * (DEPTH - TRUNK)

@@ -14,7 +14,7 @@ empty table gives no rows. Words meet by a 64-bit hash. Other columns are ignore
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,8 @@ from kinoscope.session import job_folder
 FREQUENT = 2.0**-21
 WORDS_AT_ONCE = 200_000
 CHUNK_BYTES = 8_000_000
-GRAMS_AT_ONCE = 4_000_000
+SLICE_BYTES = 1_000_000
+GRAMS_AT_ONCE = 1_000_000
 
 ASKED = "chunk long, bucket long, size long, codes binary, counts binary"
 
@@ -93,16 +94,42 @@ def _by_bucket(codes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
+def _tally(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of all parts in order, with their summed counts; merged now and then, so
+    that no more than about twice the result is held."""
+    held, size = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
+
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        codes, counts = map(np.concatenate, zip(*held))
+        codes, place = np.unique(codes, return_inverse=True)
+        return codes, np.bincount(place, counts, len(codes)).astype(np.int64)
+
+    for codes, counts in parts:
+        held.append((codes, counts))
+        size += len(codes)
+        if size >= max(GRAMS_AT_ONCE, len(held[0][0])):
+            held, size = [merge()], 0
+    return merge()
+
+
+def _joined(table: pa.Table) -> Iterator[bytes]:
+    return (b" ".join(_words(t.as_py())) for t in table["text"])
+
+
 def asked_grams(rows: DataFrame, buckets: int) -> DataFrame:
     """``(chunk, bucket, size, codes, counts)``: each chunk's distinct grams and how often its training texts have them."""
 
     def run(table: pa.Table) -> pa.Table:
-        codes, starts = byte_model.grams([b" ".join(_words(t)) for t in table["text"].to_pylist()])
-        trains = np.repeat(~table["held_out"].to_numpy(), np.diff(np.r_[starts, len(codes)]))
-        seen, n = np.unique(codes[trains], return_counts=True)
-        codes = np.unique(np.r_[seen, np.unique(codes[~trains])])
-        counts = np.zeros(len(codes), np.int64)
-        counts[np.searchsorted(codes, seen)] = n
+        held_out = table["held_out"].to_numpy()
+
+        def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for texts, codes, starts in byte_model.gram_slices(_joined(table), SLICE_BYTES):
+                trains = np.repeat(~held_out[texts], np.diff(np.r_[starts, len(codes)]))
+                yield np.unique(codes[trains], return_counts=True)
+                others = np.unique(codes[~trains])
+                yield others, np.zeros(len(others), np.int64)
+
+        codes, counts = _tally(parts())
         order, cuts = _by_bucket(codes, buckets)
         parts = [(b, order[cuts[b] : cuts[b + 1]]) for b in np.flatnonzero(np.diff(cuts)).tolist()]
         chunk = table["chunk"][0].as_py()
@@ -119,20 +146,8 @@ def asked_grams(rows: DataFrame, buckets: int) -> DataFrame:
 
 def _merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A bucket's distinct grams and their counts over all chunks."""
-    codes, counts, size = [], [], 0
-
-    def merge() -> tuple[np.ndarray, np.ndarray]:
-        code, place = np.unique(np.concatenate(codes), return_inverse=True)
-        return code, np.bincount(place, np.concatenate(counts)).astype(np.int64)
-
-    for n, code, count in zip(*[asked[c].to_pylist() for c in ("size", "codes", "counts")]):
-        codes.append(_unpack(code, n))
-        counts.append(_unpack(count, n))
-        size += n
-        if size >= GRAMS_AT_ONCE:
-            codes, counts = [[x] for x in merge()]
-            size = 0
-    return merge()
+    rows = zip(asked["size"], asked["codes"], asked["counts"])
+    return _tally((_unpack(codes.as_py(), n.as_py()), _unpack(counts.as_py(), n.as_py())) for n, codes, counts in rows)
 
 
 def fit(asked: DataFrame) -> tuple[np.ndarray, ...]:
@@ -184,15 +199,19 @@ def score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: s
 
     def run(table: pa.Table, answered: pa.Table) -> pa.Table:
         hashes, counted = known.value
-        texts = [_words(t) for t in table["text"].to_pylist()]
-        codes, starts = byte_model.grams([b" ".join(words) for words in texts])
-        codes, place = np.unique(codes, return_inverse=True)
+        slices = []
+        for texts, codes, starts in byte_model.gram_slices(_joined(table), SLICE_BYTES):
+            codes, place = np.unique(codes, return_inverse=True)
+            slices.append((texts, codes, place.astype(np.int32), starts))
+        codes = _tally((own, np.zeros(len(own), np.int64)) for _, own, _, _ in slices)[0]
         found = np.empty(len(codes), np.float32)
         found[_by_bucket(codes, chunks)[0]] = np.frombuffer(b"".join(answered.sort_by("bucket")["log10"].to_pylist()), "<f4")
-        scores = np.add.reduceat(found[place].astype(np.float64), starts)
+        scores = np.zeros(len(table))
+        for texts, own, place, starts in slices:
+            scores[texts] += np.add.reduceat(found[np.searchsorted(codes, own)].astype(np.float64)[place], starts)
         out: list[tuple] = []
-        for text in texts:
-            words = _hashes(text)
+        for text in table["text"]:
+            words = _hashes(_words(text.as_py()))
             at = np.searchsorted(hashes, words)
             hit = hashes[at] == words
             out.append((len(words), int(hit.sum()), float(counted[at[hit]].sum()), words[~hit]))
