@@ -158,6 +158,8 @@ def _places(texts: DataFrame, length: int, crowded: bool) -> DataFrame:
                 if not (crowd if crowded else shared):
                     continue
                 words = text.split()
+                if len(words) < length:  # another text of the same id has the runs
+                    continue
                 w = Windows(words, length)
                 new = np.r_[0, np.cumsum(~w.repeated_here())]
                 for group, a, b, is_crowded in w.entries(np.array(shared), np.array(crowd, np.int64)):
@@ -195,6 +197,8 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
             ids, removed, kept = [], [], []
             for doc, text, shared, crowded, found in _unpacked(batch):
                 words = text.split()
+                if len(words) < length:
+                    continue
                 w = Windows(words, length)
                 later = w.repeated_here()
                 # Subtrees name what repeats; of a crowded window only the earliest place is named.

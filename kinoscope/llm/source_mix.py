@@ -123,10 +123,11 @@ def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, int] | None = N
     """``docs`` with all its rows and columns, laid out in the order of the mix.
 
     Files are not always read in the order they were written; ``with_places`` adds ``slot``
-    and ``offset``, by which readers can restore it."""
+    and ``offset``, by which readers can restore it, in place of columns of these names."""
     places = mix(docs, weights).groupBy("doc_id").agg(F.min(F.struct("slot", "offset")).alias("__place"))
     places = places.withColumnRenamed("doc_id", "__id")
     rows = docs.join(places.hint("merge"), docs["doc_id"].eqNullSafe(places["__id"]))
     order = ["__place.slot", "__place.offset"]
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return rows.select(*[docs[f"`{c}`"] for c in docs.columns], *(order if with_places else []))
+    kept = [c for c in docs.columns if not with_places or c.lower() not in ("slot", "offset")]
+    return rows.select(*[docs[f"`{c}`"] for c in kept], *(order if with_places else []))
