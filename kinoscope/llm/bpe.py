@@ -32,8 +32,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-MAX_STATES = 200_000
-MAX_CACHED_WORDS = 400_000
+# Rough sizes of what a process remembers: transducer states and the ids of words.
+MAX_STATE_BYTES = 300_000_000
+MAX_WORD_BYTES = 80_000_000
+STATE_BYTES, PREFIX_BYTES, WORD_BYTES, ID_BYTES = 500, 150, 150, 8
 ROWS_PER_BATCH = 500
 NEVER = 1 << 62
 
@@ -97,6 +99,7 @@ class Transducer:
         self.numbers = {self.states[0]: 0}
         self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
         self.rest: list[tuple[int, ...]] = [()]
+        self.size = 0
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         m = self.merges
@@ -114,6 +117,7 @@ class Transducer:
         if number is None:
             number = self.numbers[key] = len(self.states)
             self.states.append(key)
+            self.size += STATE_BYTES + PREFIX_BYTES * len(key)
             self.moves.append({})
             self.rest.append(ended[1][len(agreed):])
         self.moves[state][byte] = move = (number, tuple(agreed))
@@ -121,7 +125,7 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
-        if len(self.states) > MAX_STATES:
+        if self.size > MAX_STATE_BYTES:
             self._reset()
         state, out = 0, []
         for byte in piece:
@@ -143,6 +147,7 @@ class Encoder:
         self.transducer = Transducer(self.merges)
         self.pieces = regex.compile(pattern).findall
         self.words: dict[str, tuple[int, ...] | None] = {}
+        self.size = 0
 
     def _encode(self, text: str) -> list[int]:
         out: list[int] = []
@@ -164,9 +169,11 @@ class Encoder:
         for part in parts:
             ids = known.get(part, 0)
             if ids == 0:
-                if len(known) >= MAX_CACHED_WORDS:
+                if self.size >= MAX_WORD_BYTES:
                     known.clear()
+                    self.size = 0
                 ids = known[part] = tuple(self._encode(" " + part)) if part and part == part.strip() else None
+                self.size += WORD_BYTES + len(part) + ID_BYTES * len(ids or ())
             if ids is None:
                 return self._encode(text)
             out += ids
@@ -212,6 +219,18 @@ def _add_column(docs: DataFrame, name: str, kind, source: str, make) -> DataFram
     return out.select(*[F.col("row").getField(c).alias(c) for c in kept], F.col("made").alias(name))
 
 
+def _ids(texts: pa.Array, encoder: Encoder) -> pa.Array:
+    run = encoder.encode
+    return pa.array((run(t.as_py().decode("utf-8", "replace")) if t.is_valid else [] for t in texts), pa.list_(pa.int32()))
+
+
+def _texts(lists: pa.Array, encoder: Encoder) -> pa.Array:
+    tokens = encoder.merges.tokens
+    ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+    spans = zip(ends, ends[1:], lists.is_valid().to_pylist())
+    return pa.array((StreamDecoder(tokens).feed(ids[a:b].tolist() if known else (), True) for a, b, known in spans), pa.string())
+
+
 def encode(
     docs: DataFrame, rank_file: bytes, text_col: str = "text", ids_col: str = "token_ids", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
@@ -219,23 +238,26 @@ def encode(
 
     The rank file is sent to the executors once; its size is that of the vocabulary."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
-
-    def ids(texts: pa.Array) -> pa.Array:
-        run = encoder_for(shared.value, pattern).encode
-        lists = [run(t.as_py().decode("utf-8", "replace")) if t.is_valid else [] for t in texts]
-        return pa.array(lists, pa.list_(pa.int32()))
-
-    return _add_column(docs, ids_col, ArrayType(IntegerType()), F.col(f"`{text_col}`").cast("binary").alias("text"), ids)
+    text = F.col(f"`{text_col}`").cast("binary").alias("text")
+    return _add_column(docs, ids_col, ArrayType(IntegerType()), text, lambda texts: _ids(texts, encoder_for(shared.value, pattern)))
 
 
 def decode(docs: DataFrame, rank_file: bytes, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """``docs`` with the text of each id list (replacing a column of that name); NULL gives an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+    ids = F.col(f"`{ids_col}`").alias("ids")
+    return _add_column(docs, text_col, StringType(), ids, lambda lists: _texts(lists, encoder_for(shared.value)))
+
+
+def encode_and_decode(docs: DataFrame, rank_file: bytes, text_col: str = "text", name: str = "coded") -> DataFrame:
+    """``docs`` with a struct of each text's ``token_ids`` and what these give back, ``decoded``: both
+    directions in one pass, with one set of tables in each process."""
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+    kind = StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
 
-    def texts(lists: pa.Array) -> pa.Array:
-        tokens = encoder_for(shared.value).merges.tokens
-        ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
-        spans = zip(ends, ends[1:], lists.is_valid().to_pylist())
-        return pa.array([StreamDecoder(tokens).feed(ids[a:b].tolist() if known else (), True) for a, b, known in spans], pa.string())
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = encoder_for(shared.value)
+        ids = _ids(texts, encoder)
+        return pa.StructArray.from_arrays([ids, _texts(ids, encoder)], ["token_ids", "decoded"])
 
-    return _add_column(docs, text_col, StringType(), F.col(f"`{ids_col}`").alias("ids"), texts)
+    return _add_column(docs, name, kind, F.col(f"`{text_col}`").cast("binary").alias("text"), both)

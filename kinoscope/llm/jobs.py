@@ -20,6 +20,8 @@ from kinoscope.llm import (
 )
 from kinoscope.llm.text import read_documents, read_table
 
+MAX_SENT_LABELS = 3_000_000
+
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Each document's measurements, the verdict of the base rules and of the standard policy."""
@@ -40,8 +42,8 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
     """Each document encoded and decoded again: its token count and digests of both results."""
-    ranks = bpe.read_ranks(rank_file)
-    rows = bpe.decode(bpe.encode(read_documents(spark, root).select("doc_id", "text"), ranks).drop("text"), ranks)
+    docs = read_documents(spark, root).select("doc_id", "text")
+    rows = bpe.encode_and_decode(docs, bpe.read_ranks(rank_file)).select("doc_id", "coded.*")
     return rows.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -84,7 +86,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Each document's toxicity; a fifth of the documents is held out from learning."""
     docs = read_documents(spark, root).select("doc_id", "text")
     labels = read_table(spark, root, "labels").where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    model = toxicity.fit(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    labels = labels.where(_fold(5) != 0)
+    # A label takes some 20 bytes. Texts only move to meet their labels where these are too many to send.
+    labels = F.broadcast(labels) if labels.count() <= MAX_SENT_LABELS else labels
+    model = toxicity.fit(docs.join(labels, "doc_id"))
     return toxicity.score(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     )

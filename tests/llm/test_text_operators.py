@@ -287,3 +287,35 @@ def test_empty_tables_give_no_rows(docs):
                  bpe.encode(none, ranks), token_counts.edited_counts(none, ranks), text_scores.score(none, F.lit(False)),
                  toxicity.score(none, (0.0, {})), vector_search.top_k(none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1)).alias("vector")), F.lit(True))):
         assert rows.count() == 0
+
+
+@pytest.mark.parametrize("size", [7, 50, 10_000])
+def test_grams_in_slices_are_those_of_whole_texts(size):
+    whole = [b"", b"abcdefg", b"x" * 49, bytes(range(40, 120)) * 3, b"end "]
+    codes, starts = byte_model.grams(whole)
+    want = np.split(codes, starts[1:])
+    got = [[] for _ in whole]
+    for texts, part, cuts in byte_model.gram_slices(whole, size):
+        for n, piece in zip(texts, np.split(part, cuts[1:])):
+            got[n].append(piece)
+    assert all(np.array_equal(np.concatenate(g), w) for g, w in zip(got, want))
+
+
+def test_a_short_text_may_share_its_id_with_a_repetitive_one(spark):
+    """Made-up rows: one id, one text that repeats itself and one of three words."""
+    find_package(spark)
+    rows = [(1, f"{PASSAGE} {PASSAGE}"), (1, "only three words"), (2, PASSAGE)]
+    got = repeated_text.repeated_words(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 3 and {r["n_words"] for r in got} == {52, 3, 26}
+
+
+def test_the_encoded_corpus_replaces_columns_named_like_places(docs):
+    rows = corpus_pipeline.encode_texts(docs.sparkSession, docs.withColumns({"slot": F.lit("x"), "Offset": F.lit("y")}), "")
+    assert [c.lower() for c in rows.columns].count("slot") == 1 == [c.lower() for c in rows.columns].count("offset")
+    assert dict(rows.dtypes)["slot"] == "bigint" and rows.count() == docs.count()
+
+
+def test_both_directions_in_one_pass(docs, texts):
+    ranks = bpe.read_ranks()
+    apart = {r["doc_id"]: (r["token_ids"], r["decoded"]) for r in bpe.decode(bpe.encode(docs, ranks), ranks).collect()}
+    assert {r["doc_id"]: tuple(r["coded"]) for r in bpe.encode_and_decode(docs, ranks).collect()} == apart
