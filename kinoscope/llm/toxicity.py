@@ -45,14 +45,19 @@ def text_stems(text: str | None) -> set[str]:
     return {s for w in set((text or "").lower().split()) for s in stems(w)}
 
 
-def stem_counts(labelled: DataFrame) -> DataFrame:
-    """``(stem, toxic, clean)``: in how many labelled texts of either kind each beginning occurs."""
+def stem_counts(labelled: DataFrame, model: tuple[float, dict[str, float]] | None = None) -> DataFrame:
+    """``(stem, toxic, clean)``: in how many labelled texts of either kind each beginning occurs; with
+    a model, only in those that it does not mark as toxic."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model or (-1.0, {}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = (Counter(), Counter())
+            intercept, weights = shared.value
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                seen[toxic].update(text_stems(text.as_py()))
+                found = text_stems(text.as_py())
+                if intercept + sum(weights[s] for s in sorted(found & weights.keys())) < 0:
+                    seen[toxic].update(found)
             names = list(seen[0] | seen[1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string()), *[pa.array([seen[k][s] for s in names], pa.int64()) for k in (1, 0)]], ["stem", "toxic", "clean"]
@@ -169,8 +174,7 @@ def _alone(toxic: np.ndarray, clean: np.ndarray, intercept: float) -> np.ndarray
 
 def _unfitted(labelled: DataFrame, model: tuple[float, dict[str, float]], names: list[str]) -> dict[str, float]:
     """Weights of beginnings that too few fitted texts have, from all texts that ``model`` does not mark."""
-    unmarked = score(labelled, model).where("score < 0.5").select("doc_id").distinct()
-    counts = stem_counts(labelled.join(unmarked, "doc_id", "left_semi")).where("toxic > 0")
+    counts = stem_counts(labelled, model).where("toxic > 0")
     counts = counts.join(labelled.sparkSession.createDataFrame(pa.table({"stem": names})), "stem").toArrow()
     alone = dict(zip(counts["stem"].to_pylist(), _alone(counts["toxic"].to_numpy(), counts["clean"].to_numpy(), model[0]).tolist()))
     # Words have both beginnings, so the longer one only adds what it says beyond the shorter.
