@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinoscope import presets
-from kinoscope.operators import changes, events, features
+from kinoscope.operators import changes, events, features, viewing
 from kinoscope.operators.joins import KeyViolationError
-from kinoscope.session import job_folder
+from kinoscope.session import checkpoint_root, job_folder
 from kinoscope.sources import read_table, read_tables
 from kinoscope.sources.schemas import LIST_EVENTS
 
@@ -201,3 +201,22 @@ def list_event_facts(spark: SparkSession, root: str, output: str | None = None)
 def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """How many of the users who joined in a month were active in each later month."""
     return events.retention_cohorts(_events(spark, root))
+
+
+def user_year_review(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's years: titles finished, hours watched, most watched genre, and the share of
+    users with fewer hours. The title export must hold each title once."""
+    t = read_tables(spark, root, ["details", "list_events"])
+    changes.assert_unique_titles(t["details"])
+    return viewing.year_review(events.valid_events(t["list_events"]), features.details_features(t["details"]))
+
+
+def audience_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each title's audience developed: users in each list state at every month's end."""
+    checkpoint_root(spark)
+    return viewing.audience_history(events.valid_events(_events(spark, root)))
+
+
+def completion_times(spark: SparkSession, root: str) -> DataFrame:
+    """How soon viewers finish each title, allowing for those who started too recently to know."""
+    return viewing.completion_times(events.valid_events(_events(spark, root)))
