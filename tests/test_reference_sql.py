@@ -18,7 +18,7 @@ EDGE_SENSITIVE = {"feature_histograms"}
 # These need unique keys, which the odd tables deliberately break.
 NEEDS_UNIQUE_KEYS = {
     name for name in SQL if re.search(r"\b(enriched|default_view|scaled)\b", (SQL_DIR / f"{name}.sql").read_text())
-} | {"catalog_upsert", "stats_drift", "drop_progress"}
+} | {"catalog_upsert", "stats_drift", "drop_progress", "user_year_review"}
 
 
 def job(name: str):
