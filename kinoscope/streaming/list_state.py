@@ -1,29 +1,27 @@
 """Streaming jobs over the list-update feed: per-user state, per-title counts, daily counts.
 
-All three read the feed with Structured Streaming and write through ``foreachBatch``
-with writes keyed by the micro-batch id, so a restart from the checkpoint replays a
-batch onto the same folders and nothing is lost or applied twice:
-
-* ``latest_list_state`` keeps each user's current entry per title. The stateful
-  part is an ordinary streaming aggregation (max over a struct ordered by
-  event_time, then event_id) in update mode: copies and late rows cannot change
-  the winner, and Spark's checkpointed state store holds one row per key. Each
-  batch's changed keys are upserted into a versioned snapshot table.
-* ``audience_stats_from_events`` rides on the same stream: titles touched by a
-  batch have their counts recomputed from the new state snapshot and upserted
-  into a per-title counts table (retractions, e.g. watching -> completed, are
-  exact because counts come from the state, not from deltas).
-* ``daily_status_changes`` drops rows that arrive after the two-day cutoff,
-  appends accepted rows per batch (month partitions, sorted by day), and upserts
-  each day's counts into a (day, status) snapshot once the day has closed (its
-  cutoff lies behind the latest arrival seen); the end of the input closes the
-  remaining days.
+All three read the feed with Structured Streaming and append each micro-batch's results to plain
+Parquet tables, in a folder named by the batch id. A restart from the checkpoint replays a batch
+onto the same folders, so nothing is lost or applied twice. A batch only writes what it changed;
+readers take the latest row of each key.
+
+* ``latest_list_state`` keeps each user's current entry per title. The stateful part is an
+  ordinary streaming aggregation (max over a struct ordered by event_time, then event_id) in
+  update mode: copies and late rows cannot change the winner, and Spark's checkpointed state
+  store holds one row per key.
+* ``audience_stats_from_events`` rides on the same stream: titles touched by a batch get their
+  counts anew from their users' entries, so moves such as watching to completed are exact.
+* ``daily_status_changes`` drops rows that arrive after the two-day cutoff and appends the
+  counts of each day that has closed, that is, whose cutoff lies behind the latest arrival. The
+  last few days, still open, are counted when the result is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +29,16 @@ from kinoscope.operators import events
 from kinoscope.session import job_folder
 from kinoscope.sources.schemas import LIST_EVENTS
 
-STATE_KEYS = ("user_id", "mal_id")
+STATE_SCHEMA = (
+    "user_id bigint, mal_id bigint, status string, user_score int, episodes_seen int, "
+    "is_favorite boolean, event_time timestamp, event_id bigint"
+)
+COUNT_SCHEMA = (
+    "mal_id bigint, watching bigint, completed bigint, on_hold bigint, dropped bigint, "
+    "plan_to_watch bigint, total bigint, scored_by bigint, score double, favorites bigint"
+)
+ACCEPTED_SCHEMA = "day date, status string, event_id bigint, user_id bigint, ingest_time timestamp, month date"
+DAILY_SCHEMA = "day date, status string, updates bigint, users bigint"
 
 
 def list_event_stream(
@@ -53,55 +60,38 @@ def _valid(stream: DataFrame) -> DataFrame:
     )
 
 
-# ----------------------------------------------------------------------------- versioned snapshot tables
+def write_batch(rows: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Append a micro-batch's rows to a table; a replay of the batch replaces them."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(f"{table}/batch={batch_id}")
 
 
-def _committed_versions(spark: SparkSession, table: str) -> list[int]:
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All rows appended to a table, each with its ``batch``; no rows before the first batch."""
+    schema = f"{schema}, batch bigint"
     try:
-        rows = spark.read.json(f"{table}/_commits").select("version").collect()
-    except Exception as exc:  # no commit yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return []
-        raise
-    return sorted(int(r["version"]) for r in rows)
-
-
-def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """The newest committed version of a snapshot table (optionally older than ``before``)."""
-    versions = [v for v in _committed_versions(spark, table) if before is None or v < before]
-    return versions[-1] if versions else None
-
-
-def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest committed snapshot of a table, or None before the first commit."""
-    v = latest_version(spark, table)
-    if v is None:
-        return None
-    return spark.read.parquet(f"{table}/v={v}")
-
-
-def upsert_snapshot(
-    updates: DataFrame, table: str, version: int, keys: Sequence[str], partitions: int | None = None
-) -> bool:
-    """Write version ``version`` of a snapshot table: the previous committed version
-    with the updated keys replaced or added. Returns False (and writes nothing) when
-    that version is already committed, so replaying a batch is harmless."""
-    spark = updates.sparkSession
-    committed = _committed_versions(spark, table)
-    if version in committed:
-        return False
-    prev_versions = [v for v in committed if v < version]
-    merged = updates
-    if prev_versions:
-        prev = spark.read.parquet(f"{table}/v={prev_versions[-1]}")
-        merged = prev.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    if partitions:
-        merged = merged.repartition(partitions, *keys)
-    merged.write.mode("overwrite").parquet(f"{table}/v={version}")
-    spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("overwrite").json(
-        f"{table}/_commits/v={version}"
+        return spark.read.schema(schema).parquet(table)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key the row of its latest batch."""
+    values = F.struct(*[c for c in rows.columns if c not in (*keys, "batch")])
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("latest")).select(*keys, "latest.*")
+
+
+def _run_to_end(stream: DataFrame, mode: str, apply_batch, output: str) -> None:
+    query = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(apply_batch)
+        .option("checkpointLocation", f"{output}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
-    return True
+    query.awaitTermination()
 
 
 # ----------------------------------------------------------------------------- latest state and title counts
@@ -114,93 +104,65 @@ def run_list_state(
     source: str | None = None,
     with_counts: bool = True,
     max_files_per_trigger: int | None = None,
-) -> dict[str, str]:
-    """Run the state stream to the end of the available input and return the table folders.
+) -> str:
+    """Run the state stream to the end of the available input and return its folder, to be read
+    with ``read_state`` and ``read_title_counts``.
 
     ``output`` holds the checkpoint and the tables; rerunning with the same folder
     resumes from the checkpoint."""
     output = output or job_folder(spark, "list_state")
-    paths = {"state": f"{output}/state", "counts": f"{output}/title_counts", "checkpoint": f"{output}/_checkpoint"}
     stream = _valid(list_event_stream(spark, root, source, max_files_per_trigger))
-    state = events.latest_state(stream)
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        # Stage the batch's changed keys under its id first: a replay rewrites the same folder,
-        # and the merge below then reads plain files rather than the incremental plan.
-        staged = f"{output}/_staged/batch={batch_id}"
-        changed.write.mode("overwrite").parquet(staged)
-        changed = spark.read.parquet(staged)
-        upsert_snapshot(changed, paths["state"], batch_id, STATE_KEYS)
-        # Also when a replay finds the state committed: the counts may have been lost after it.
+        write_batch(changed, f"{output}/state", batch_id)
         if with_counts:
-            snapshot = spark.read.parquet(f"{paths['state']}/v={batch_id}")
-            touched = changed.select("mal_id").distinct()
-            fresh = events.audience_counts(snapshot.join(touched, "mal_id", "left_semi"))
-            upsert_snapshot(fresh, paths["counts"], batch_id, ["mal_id"])
+            rows = read_batches(spark, f"{output}/state", STATE_SCHEMA)
+            touched = rows.where(F.col("batch") == batch_id).select("mal_id").distinct()
+            current = events.latest_state(rows.join(touched, "mal_id", "left_semi"))
+            write_batch(events.audience_counts(current), f"{output}/title_counts", batch_id)
 
-    query = (
-        state.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", paths["checkpoint"])
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return paths
-
-
-STATE_COLUMNS = ("user_id", "mal_id", "status", "user_score", "episodes_seen", "is_favorite", "event_time", "event_id")
-COUNT_COLUMNS = (
-    "mal_id",
-    "watching",
-    "completed",
-    "on_hold",
-    "dropped",
-    "plan_to_watch",
-    "total",
-    "scored_by",
-    "score",
-    "favorites",
-)
+    _run_to_end(events.latest_state(stream), "update", apply_batch, output)
+    return output
 
 
-STATE_SCHEMA = (
-    "user_id bigint, mal_id bigint, status string, user_score int, episodes_seen int, "
-    "is_favorite boolean, event_time timestamp, event_id bigint"
-)
-COUNT_SCHEMA = (
-    "mal_id bigint, watching bigint, completed bigint, on_hold bigint, dropped bigint, "
-    "plan_to_watch bigint, total bigint, scored_by bigint, score double, favorites bigint"
-)
+def read_state(spark: SparkSession, output: str) -> DataFrame:
+    """Each user's current entry per title."""
+    return events.latest_state(read_batches(spark, f"{output}/state", STATE_SCHEMA))
+
+
+def read_title_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The current audience counts of each title."""
+    return newest_rows(read_batches(spark, f"{output}/title_counts", COUNT_SCHEMA), ["mal_id"])
 
 
 def latest_list_state(spark: SparkSession, root: str, output: str | None = None, source: str | None = None) -> DataFrame:
-    """Each user's current list entry per title, maintained from the stream; the final
-    snapshot after all available input."""
-    paths = run_list_state(spark, root, output, source, with_counts=False)
-    snap = read_snapshot(spark, paths["state"])
-    if snap is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return snap.select(*STATE_COLUMNS)
+    """Each user's current list entry per title, maintained from the stream, after all available input."""
+    return read_state(spark, run_list_state(spark, root, output, source, with_counts=False))
 
 
 def audience_stats_from_events(
     spark: SparkSession, root: str, output: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Per-title audience counts maintained from the stream; the final table after all input."""
-    paths = run_list_state(spark, root, output, source, with_counts=True)
-    snap = read_snapshot(spark, paths["counts"])
-    if snap is None:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return snap.select(*COUNT_COLUMNS)
+    """Per-title audience counts maintained from the stream, after all available input."""
+    return read_title_counts(spark, run_list_state(spark, root, output, source))
 
 
 # ----------------------------------------------------------------------------- daily status counts
 
 
-def _next_version(spark: SparkSession, table: str) -> int:
-    v = latest_version(spark, table)
-    return 0 if v is None else v + 1
+def first_open_day(latest_arrival: int, cutoff_days: int) -> date:
+    """The first day that has not closed when the latest arrival was at so many microseconds."""
+    days = -(-latest_arrival // (events.SECONDS_PER_DAY * 1_000_000))
+    return date(1970, 1, 1) + timedelta(days=days - 1 - cutoff_days)
+
+
+def _open_from(spark: SparkSession, output: str, cutoff_days: int, before: int | None = None) -> date | None:
+    """The first open day after all batches, or those before one; None without accepted rows."""
+    arrivals = read_batches(spark, f"{output}/arrivals", "latest bigint")
+    if before is not None:
+        arrivals = arrivals.where(F.col("batch") < before)
+    latest = arrivals.agg(F.max("latest")).first()[0]
+    return None if latest is None else first_open_day(latest, cutoff_days)
 
 
 def run_daily_status_changes(
@@ -210,97 +172,51 @@ def run_daily_status_changes(
     source: str | None = None,
     cutoff_days: int = 2,
     max_files_per_trigger: int | None = None,
-) -> str | None:
-    """Run the daily-count stream over the available input, close every day at the end of
-    the input, and return the folder of the newest daily snapshot (None without input).
-
-    Accepted rows are appended per batch into month partitions, sorted by day so the
-    Parquet row-group statistics skip other days. When days close, their counts are
-    recomputed from their accepted rows (reading only their months), so copies spread
-    over several batches count once, and upserted into a snapshot table keyed by
-    (day, status) that holds one row per calendar day and status, whatever the volume.
-    Recomputing replaces whole keys, so replaying a batch after a restart is harmless."""
+) -> str:
+    """Run the daily-count stream over the available input and return its folder, to be read
+    with ``read_daily_counts``.
+
+    Accepted rows are appended in month partitions, sorted by day so that Parquet's statistics
+    skip other days. A batch counts the days that it closes, and closed days that it has more
+    rows for, from all their accepted rows, so copies spread over several batches count once."""
     output = output or job_folder(spark, "daily_status_changes")
-    accepted_path, daily_path = f"{output}/accepted", f"{output}/daily"
-    day_us = events.SECONDS_PER_DAY * 1_000_000
-    stream = _valid(list_event_stream(spark, root, source, max_files_per_trigger))
-    keyed = stream.withColumn("day", events.utc_day(F.col("event_time"))).where(
-        events.on_time_for_day(F.col("day"), cutoff_days)
+    day = events.utc_day(F.col("event_time"))
+    stream = _valid(list_event_stream(spark, root, source, max_files_per_trigger)).withColumn("day", day)
+    accepted = stream.where(events.on_time_for_day(F.col("day"), cutoff_days)).select(
+        "day", "status", "event_id", "user_id", "ingest_time", F.trunc("day", "month").alias("month")
     )
-    accepted = keyed.select("day", F.trunc("day", "month").alias("month"), "status", "event_id", "user_id", "ingest_time")
-    horizon: dict[str, int | None] = {"us": None}
-
-    def accepted_rows():
-        return spark.read.option("basePath", accepted_path).parquet(f"{accepted_path}/batch=*")
-
-    def write_counts(rows: DataFrame) -> None:
-        counts = events.daily_counts_of_accepted(rows)
-        upsert_snapshot(counts, daily_path, _next_version(spark, daily_path), ["day", "status"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # The folder is keyed by batch id, so a replay after a restart rewrites it.
-        folder = f"{accepted_path}/batch={batch_id}"
-        batch.sortWithinPartitions("month", "day").write.mode("overwrite").partitionBy("month").parquet(folder)
-        batch = spark.read.parquet(folder)
-        # Each batch records its latest arrival (one row, keyed by batch id), so a restarted
-        # run learns the horizon from these records instead of scanning all accepted rows.
-        latest = batch.agg(F.max(F.unix_micros("ingest_time")).alias("h")).first()["h"]
-        spark.createDataFrame([(batch_id, latest)], "batch long, h long").write.mode("overwrite").parquet(
-            f"{output}/_horizon/batch={batch_id}"
-        )
-        if horizon["us"] is None:
-            latest = spark.read.parquet(f"{output}/_horizon").agg(F.max("h").alias("h")).first()["h"]
-        if latest is not None:
-            horizon["us"] = max(latest, horizon["us"] or latest)
-        if horizon["us"] is None:
+        write_batch(batch.sortWithinPartitions("month", "day"), f"{output}/accepted", batch_id, ["month"])
+        rows = read_batches(spark, f"{output}/accepted", ACCEPTED_SCHEMA)
+        own = rows.where(F.col("batch") == batch_id)
+        write_batch(own.agg(F.max(F.unix_micros("ingest_time")).alias("latest")), f"{output}/arrivals", batch_id)
+        was_open, now_open = (_open_from(spark, output, cutoff_days, before) for before in (batch_id, batch_id + 1))
+        if now_open is None:
             return
-        # Days touched by this batch whose cutoff lies behind the latest arrival are final;
-        # there is one row per calendar day, so the list is small whatever the volume.
-        closed = (
-            batch.select("day", "month").distinct()
-            .where((F.unix_date("day").cast("long") + 1 + cutoff_days) * F.lit(day_us) < F.lit(horizon["us"]))
-            .collect()
-        )
-        if closed:
-            months = sorted({r["month"] for r in closed})
-            days = sorted({r["day"] for r in closed})
-            write_counts(accepted_rows().where(F.col("month").isin(months) & F.col("day").isin(days)))
+        # One row per calendar day, whatever the volume.
+        touched = own.where(F.col("day") < F.lit(now_open)).select("month", "day").distinct().collect()
+        due = F.col("month").isin([r["month"] for r in touched]) & F.col("day").isin([r["day"] for r in touched])
+        if was_open is not None:
+            due = due | ((F.col("month") >= F.lit(was_open.replace(day=1))) & (F.col("day") >= F.lit(was_open)))
+        closed = rows.where(due & (F.col("day") < F.lit(now_open)))
+        write_batch(events.daily_counts_of_accepted(closed), f"{output}/daily", batch_id)
 
-    query = (
-        accepted.writeStream.outputMode("append")
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{output}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    # End of input: every day without counts yet is closed now. Days still open at the
-    # horizon may have been closed this way by an earlier run and got rows since, so
-    # they are recounted too (a few days at most).
-    try:
-        rows = accepted_rows()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    done = read_snapshot(spark, daily_path)
-    if done is not None:
-        pending = F.col("__done").isNull()
-        if horizon["us"] is not None:
-            still_open = (F.unix_date("day").cast("long") + 1 + cutoff_days) * F.lit(day_us) >= F.lit(horizon["us"])
-            pending = pending | still_open
-        written = done.select("day").distinct().withColumn("__done", F.lit(True))
-        rows = rows.join(written, "day", "left").where(pending).drop("__done")
-    if not rows.isEmpty():
-        write_counts(rows)
-    v = latest_version(spark, daily_path)
-    return f"{daily_path}/v={v}" if v is not None else None
+    _run_to_end(accepted, "append", apply_batch, output)
+    return output
+
+
+def read_daily_counts(spark: SparkSession, output: str, cutoff_days: int = 2) -> DataFrame:
+    """Updates and users per (day, status): closed days from their table, open ones counted now."""
+    closed = newest_rows(read_batches(spark, f"{output}/daily", DAILY_SCHEMA), ["day", "status"])
+    is_open = _open_from(spark, output, cutoff_days)
+    if is_open is None:
+        return closed
+    rows = read_batches(spark, f"{output}/accepted", ACCEPTED_SCHEMA)
+    rows = rows.where((F.col("month") >= F.lit(is_open.replace(day=1))) & (F.col("day") >= F.lit(is_open)))
+    return closed.unionByName(events.daily_counts_of_accepted(rows))
 
 
 def daily_status_changes(spark: SparkSession, root: str, output: str | None = None, source: str | None = None) -> DataFrame:
-    """Streaming count of list updates per UTC day and status with a two-day cutoff;
-    the final daily table after all input."""
-    daily = run_daily_status_changes(spark, root, output, source)
-    if daily is None:
-        return spark.createDataFrame([], "day date, status string, updates bigint, users bigint")
-    return spark.read.parquet(daily).select(F.col("day").cast("date"), "status", "updates", "users")
+    """Streaming count of list updates per UTC day and status with a two-day cutoff, after all input."""
+    return read_daily_counts(spark, run_daily_status_changes(spark, root, output, source))

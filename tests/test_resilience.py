@@ -43,27 +43,27 @@ def test_rerun_leaves_no_old_quarantine(spark, medium_root, scratch):
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
-def test_counts_follow_after_a_failure_between_the_commits(spark, scratch, monkeypatch):
-    """Made-up update of one user; the job dies after the state is committed and runs again."""
+def test_counts_follow_after_a_failure_between_the_writes(spark, scratch, monkeypatch):
+    """Made-up update of one user; the job dies after the state is written and runs again."""
     row = "1L event_id, 7L user_id, 5L mal_id, 'watching' status, 8 user_score, 1 episodes_seen, false is_favorite"
     times = "timestamp'2024-02-01' event_time, timestamp'2024-02-01' ingest_time, 'web' platform"
     feed = spark.sql(f"select {row}, {times}")
     feed = feed.select(*[F.col(f.name).cast(f.dataType) for f in LIST_EVENTS.fields])
     Path(f"{scratch}/in").mkdir()
     pq.write_table(feed.toArrow(), f"{scratch}/in/list_events.parquet")
-    upsert = list_state.upsert_snapshot
+    write = list_state.write_batch
 
-    def dies(updates, table, *rest):
+    def dies(rows, table, *rest):
         if table.endswith("title_counts"):
             raise RuntimeError("lost")
-        return upsert(updates, table, *rest)
+        write(rows, table, *rest)
 
-    monkeypatch.setattr(list_state, "upsert_snapshot", dies)
+    monkeypatch.setattr(list_state, "write_batch", dies)
     with pytest.raises(Exception, match="lost"):
         list_state.run_list_state(spark, f"{scratch}/in", f"{scratch}/out")
-    monkeypatch.setattr(list_state, "upsert_snapshot", upsert)
-    paths = list_state.run_list_state(spark, f"{scratch}/in", f"{scratch}/out")
-    assert [r["total"] for r in list_state.read_snapshot(spark, paths["counts"]).collect()] == [1]
+    monkeypatch.setattr(list_state, "write_batch", write)
+    list_state.run_list_state(spark, f"{scratch}/in", f"{scratch}/out")
+    assert [r["total"] for r in list_state.read_title_counts(spark, f"{scratch}/out").collect()] == [1]
 
 
 def test_text_numbers_and_missing_columns(spark):
