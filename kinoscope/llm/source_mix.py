@@ -110,7 +110,8 @@ def mix(
         weights = tempered_weights({s: size for s, (_, size) in ends.items()})
     if missing := [s for s in ends if weights.get(s, 0) < 1]:
         raise ValueError(f"no weight for source(s): {missing[:5]}")
-    plan = phases({s: last + 1 for s, (last, _) in ends.items()}, weights)
+    # In order of their names, so that equal deadlines are settled alike in every run.
+    plan = phases({s: ends[s][0] + 1 for s in sorted(ends, key=lambda s: (s is None, s))}, weights)
     table = docs.sparkSession.createDataFrame(list(plan.items()), PHASES).withColumnRenamed("source", "s")
     rows = rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("s")))
     rows = rows.withColumn("p", F.filter("phases", lambda p: (F.col("block") >= p["first"]) & (F.col("block") < p["until"]))[0])
