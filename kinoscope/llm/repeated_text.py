@@ -5,7 +5,7 @@ built whole. Each suffix is named by a prefix of variable length: up to the end
 six-word run with the smallest hash among its first 20 words. Equal 20-word sequences have
 equal such runs, so they meet in one group. Runs that one document alone has are leaves and
 stop there. Each remaining group gets its suffixes' texts and builds its own subtree, held
-as sorted suffixes with the common prefixes of neighbours. Where more than ``CROWD``
+as sorted suffixes. Where more than ``CROWD``
 documents share a run, the prefix is the whole sequence: one deep node, of which only the
 earliest place matters. That is found by aggregation, so no task gets such a group.
 
@@ -84,17 +84,20 @@ class Windows:
 def later_windows(contexts: list[tuple[int, int, str]], length: int) -> list[int]:
     """For each ``(doc_id, start, words)``, a bit per window that has an equal one earlier.
 
-    Sorted suffixes with the common prefixes of neighbours stand for the subtree: suffixes
-    between which the common prefix never falls below ``length`` words hang below one deep
-    internal node, and all but the earliest of them repeat it."""
+    Sorted suffixes stand for the subtree: those that begin with the same ``length`` words hang
+    below one deep internal node, and all but the earliest place repeat it. A place that is
+    listed twice, by repeated rows, counts once."""
     suffixes = []
     for n, (doc, start, text) in enumerate(contexts):
         words = text.split(" ")
         suffixes += [(words[k : k + length], doc, start + k, n, k) for k in range(len(words) - length + 1)]
     suffixes.sort()
     later = [0] * len(contexts)
-    for before, (words, _, _, n, k) in zip(suffixes, suffixes[1:]):
-        if words == before[0]:
+    first: tuple = (None, None, None)
+    for words, doc, start, n, k in suffixes:
+        if words != first[0]:
+            first = words, doc, start
+        elif (doc, start) != first[1:]:
             later[n] |= 1 << k
     return later
 
@@ -147,7 +150,7 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 def _places(texts: DataFrame, length: int, crowded: bool) -> DataFrame:
     """Where texts have shared runs: with the words around them, or for crowded ones with a
-    second hash of the window. Windows that start earlier in the same text are left out."""
+    cryptographic digest of the window's words. Windows that start earlier in the same text are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
@@ -165,7 +168,7 @@ def _places(texts: DataFrame, length: int, crowded: bool) -> DataFrame:
                 for group, a, b, is_crowded in w.entries(np.array(shared), np.array(crowd, np.int64)):
                     if is_crowded == crowded and new[b + 1] > new[a]:
                         context = b" ".join(words[a : b + length])
-                        rows.append((group, doc, a, xxhash.xxh64_digest(context) if crowded else context))
+                        rows.append((group, doc, a, hashlib.blake2b(context, digest_size=16).digest() if crowded else context))
                 if len(rows) >= PLACES_AT_ONCE:
                     yield pack(rows)
                     rows = []
@@ -244,7 +247,7 @@ def repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_id", te
 
     groups = _places(texts, length, crowded=False).groupBy("group").agg(F.collect_list(F.struct("doc_id", "start", "context")).alias("members"))
     repeats = _subtrees(groups.where(F.size("members") > 1), length)
-    nodes = _places(texts, length, crowded=True).groupBy("group", "context").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    nodes = _places(texts, length, crowded=True).groupBy("context").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     found = repeats.union(nodes.select("first.doc_id", "first.start", F.lit(0).cast("long")))
     found = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "later")).alias("found"))
     cut = _cut(texts.join(found, "doc_id", "left"), length).where("n_removed > 0").dropDuplicates(["doc_id"])
@@ -262,9 +265,12 @@ def repeated_words(docs: DataFrame, length: int = 20, id_col: str = "doc_id", te
 
 def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` (and ``n_chars`` brought up to date, if
-    there is one). Texts without repeats keep their white space; no row is dropped."""
-    changed = repeated_words(docs, length).where("n_removed > 0").dropDuplicates(["doc_id"])
-    changed = changed.select(F.col("doc_id").alias("__id"), F.col("kept_text").alias("__kept"))
+    there is one). Texts without repeats keep their white space; no row is dropped. Different
+    texts that share an id stay whole."""
+    changed = repeated_words(docs, length).groupBy(F.col("doc_id").alias("__id")).agg(
+        F.first("kept_text").alias("__kept"), F.min("digest").alias("least"), F.max("digest").alias("most")
+    )
+    changed = changed.where("__kept IS NOT NULL AND least = most").select("__id", "__kept")
     rows = docs.join(changed, docs["doc_id"] == changed["__id"], "left")
     new = {"text": F.coalesce("__kept", docs["text"])}
     if "n_chars" in docs.columns:

@@ -158,7 +158,12 @@ def near_duplicates(
 def keep_one_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest id.
 
-    Rows without an id stay where their group has no other member with one."""
+    Rows that repeat an id are one document; where it stays, each of its texts stays once.
+    Nothing tells rows without an id apart, so each distinct text among them stays once."""
     found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    ids = found.groupBy(F.col("doc_id").alias("__id")).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("component_id").alias("__first")
+    )
+    kept = ids.where("__id IS NULL OR __id = __first")
+    joined = lambda ids: docs.join(ids, docs["doc_id"].eqNullSafe(ids["__id"]), "left_semi")
+    return joined(kept.where("__n = 1")).union(joined(kept.where("__n > 1")).dropDuplicates(["doc_id", "text"]))
