@@ -32,6 +32,7 @@ RUN_WORDS = 6
 CROWD = 500
 ROWS_PER_BATCH = 500
 PLACES_AT_ONCE = 20_000
+MAX_SENT_IDS = 3_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -270,9 +271,15 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     changed = repeated_words(docs, length).groupBy(F.col("doc_id").alias("__id")).agg(
         F.first("kept_text").alias("__kept"), F.min("digest").alias("least"), F.max("digest").alias("most")
     )
-    changed = changed.where("__kept IS NOT NULL AND least = most").select("__id", "__kept")
-    rows = docs.join(changed, docs["doc_id"] == changed["__id"], "left")
-    new = {"text": F.coalesce("__kept", docs["text"])}
+    changed = changed.where("__kept IS NOT NULL AND least = most").select("__id", "__kept").checkpoint()
+    # Few texts change. An id takes some 20 bytes, so up to a limit the ids go to the texts, and only
+    # the texts that change are shuffled to meet their new form.
+    ids = changed.select("__id")
+    ids = F.broadcast(ids) if changed.count() <= MAX_SENT_IDS else ids.hint("merge")
+    same = docs["doc_id"] == ids["__id"]
+    touched = docs.join(ids, same, "left_semi").join(changed.hint("merge"), docs["doc_id"] == changed["__id"])
+    new = {"text": F.col("__kept")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("__kept").isNull(), docs["n_chars"]).otherwise(F.length("__kept")).cast(docs.schema["n_chars"].dataType)
-    return rows.select(*[new[c].alias(c) if c in new else docs[f"`{c}`"] for c in docs.columns])
+        new["n_chars"] = F.length("__kept").cast(docs.schema["n_chars"].dataType)
+    touched = touched.select(*[new[c].alias(c) if c in new else docs[f"`{c}`"] for c in docs.columns])
+    return docs.join(ids, same, "left_anti").union(touched)

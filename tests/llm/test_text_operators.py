@@ -321,9 +321,11 @@ def test_both_directions_in_one_pass(docs, texts):
     assert {r["doc_id"]: tuple(r["coded"]) for r in bpe.encode_and_decode(docs, ranks).collect()} == apart
 
 
-def test_filters_with_repeated_and_missing_ids(spark):
+@pytest.mark.parametrize("sent_ids", [0, 100])
+def test_filters_with_repeated_and_missing_ids(spark, monkeypatch, sent_ids):
     """Made-up rows: an id with two texts, rows repeated whole, and copies without an id."""
     find_package(spark)
+    monkeypatch.setattr(repeated_text, "MAX_SENT_IDS", sent_ids)
     prose = lambda seed: " ".join(random.Random(seed).choices([f"w{n}" for n in range(500)], k=60))
     a, b, c, d = map(prose, range(4))
     rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (4, c), (None, d), (None, d), (None, a), (None, None), (5, d)]
@@ -331,7 +333,7 @@ def test_filters_with_repeated_and_missing_ids(spark):
     got = Counter((r["doc_id"], r["text"]) for r in simhash.keep_one_each(docs).collect())
     assert got == Counter([(1, a), (3, b), (3, c), (5, d), (None, d), (None, a), (None, None)])
 
-    rows = [(1, a), (2, f"{a} {b}"), (2, f"{a} {b}"), (3, f"{a} {c}"), (3, f"{d} {b}"), (4, f"x {d}")]
+    rows = [(1, a), (2, f"{a} {b}"), (2, f"{a} {b}"), (3, f"{a} {c}"), (3, f"{d} {b}"), (4, f"x {d}"), (None, "y")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("digest", F.lit("x"))
     got = Counter((r["doc_id"], r["text"]) for r in repeated_text.remove_repeats(docs).collect())
-    assert got == Counter([(1, a), (2, b), (2, b), (3, f"{a} {c}"), (3, f"{d} {b}"), (4, "x")])
+    assert got == Counter([(1, a), (2, b), (2, b), (3, f"{a} {c}"), (3, f"{d} {b}"), (4, "x"), (None, "y")])
