@@ -6,12 +6,11 @@ expressions below cut a text at the same places.
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinoscope.session import find_package
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -26,15 +25,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def find_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the session's own process has it.
-
-    A cluster whose machines do not share that folder gets the package by ``--py-files``."""
-    home, known = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
-    if home not in known.get("PYTHONPATH", "").split(os.pathsep):
-        known["PYTHONPATH"] = os.pathsep.join(filter(None, [home, known.get("PYTHONPATH")]))
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of a data folder."""
     find_package(spark)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kinoscope.operators import audiences, events
 from kinoscope.operators.filters import FilterSpec
 from kinoscope.plans import catalog_jobs, event_jobs, list_jobs, report_jobs
-from kinoscope.session import checkpoint_root
+from kinoscope.session import checkpoint_root, find_package
 from kinoscope.sources import read_table
 
 
@@ -106,3 +106,59 @@ def test_each_section_of_the_filtered_report_is_its_query(spark, medium_root):
     for r in catalog_jobs.correlation_matrix(spark, medium_root, spec).collect():
         assert got["correlation_matrix", f"{r['col_x']}/{r['col_y']}", "r"] == pytest.approx(r["r"])
     assert report_jobs.filtered_view_report(spark, medium_root, FilterSpec(type="no such type")).isEmpty()
+
+
+def rows_shuffled(plan) -> int:
+    """The rows that went through all exchanges of a plan that has run."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return rows_shuffled(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return rows_shuffled(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    children = plan.children()
+    return own + sum(rows_shuffled(children.apply(i)) for i in range(children.size()))
+
+
+@pytest.mark.parametrize("job", [audiences.recommend])
+def test_pairs_of_titles_are_not_shuffled_one_by_one(spark, monkeypatch, job):
+    find_package(spark)
+    # Made-up lists: 30 users with 200 titles each, hardly any two of them together on two lists.
+    entries = spark.createDataFrame([(u, (u * 7919 + t * (2 * u + 1)) % 2003) for u in range(30) for t in range(200)], "user_id long, mal_id long")
+    plans, checkpoint = [], type(entries).checkpoint
+
+    def recorded(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(entries), "checkpoint", recorded)
+    result = job(entries)
+    result.collect()
+    plans.append(result._jdf.queryExecution().executedPlan())
+    assert 0 < sum(map(rows_shuffled, plans)) < 30 * 200 * 199 / 2 / 5
+
+
+@pytest.mark.parametrize("pairs_per_task", [4_000_000, 500])
+def test_recommendations_equal_a_plain_version(spark, monkeypatch, pairs_per_task):
+    find_package(spark)
+    monkeypatch.setattr(audiences, "PAIRS_PER_TASK", pairs_per_task)
+    # Made-up lists of very different lengths, one title on all of them.
+    lists = {u: {0} | {(u * u + 3 * t) % 41 for t in range(1 + u % 13)} for u in range(40)}
+    users = defaultdict(set)
+    for u, titles in lists.items():
+        for t in titles:
+            users[t].add(u)
+    near = {}
+    for t, own in users.items():
+        weights = {o: len(own & them) / (len(own) * len(them)) ** 0.5 for o, them in users.items() if o != t and own & them}
+        near[t] = dict(sorted(weights.items(), key=lambda x: (-x[1], x[0]))[:12])
+    got = defaultdict(list)
+    entries = spark.createDataFrame([(u, t) for u, titles in lists.items() for t in titles], "user_id long, mal_id long")
+    for r in audiences.recommend(entries, n=3, neighbours=12).orderBy("user_id", "rank").collect():
+        got[r["user_id"]].append(r["mal_id"])
+    for u, titles in lists.items():
+        scores = Counter()
+        for t in titles:
+            scores.update({o: w for o, w in near[t].items() if o not in titles})
+        best = sorted(scores.values(), reverse=True)[:3]
+        assert [scores[t] for t in got[u]][: len(best)] == pytest.approx(best) and len(set(got[u])) == 3
