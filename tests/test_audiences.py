@@ -120,7 +120,7 @@ def rows_shuffled(plan) -> int:
     return own + sum(rows_shuffled(children.apply(i)) for i in range(children.size()))
 
 
-@pytest.mark.parametrize("job", [audiences.recommend])
+@pytest.mark.parametrize("job", [audiences.similar_titles, audiences.recommend])
 def test_pairs_of_titles_are_not_shuffled_one_by_one(spark, monkeypatch, job):
     find_package(spark)
     # Made-up lists: 30 users with 200 titles each, hardly any two of them together on two lists.
