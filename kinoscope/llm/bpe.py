@@ -20,7 +20,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -38,6 +38,7 @@ MAX_WORD_BYTES = 80_000_000
 STATE_BYTES, PREFIX_BYTES, WORD_BYTES, ID_BYTES = 500, 150, 150, 8
 ROWS_PER_BATCH = 500
 NEVER = 1 << 62
+BYTES = [bytes((b,)) for b in range(256)]
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -84,58 +85,71 @@ class Merges:
                 return True
 
 
-class Transducer:
-    """Encodes pieces byte by byte over lazily built deterministic states.
+class State(dict):
+    """A state of the transducer: the next state and the tokens that leave, by byte.
+
+    ``prefixes`` are the open prefixes: per prefix, its last token, its tokens that have not
+    left yet, and the bytes read since. ``rest`` leaves if the piece ends here. Moves are
+    found when they are first asked for."""
+
+    __slots__ = ("prefixes", "rest", "find")
 
-    A state lists the open prefixes: per prefix, its last token, its tokens that have not
-    left yet, and the bytes read since."""
+    def __init__(self, prefixes: tuple, rest: tuple[int, ...], find: Callable[[State, int], tuple[State, tuple[int, ...]]]):
+        self.prefixes, self.rest, self.find = prefixes, rest, find
+
+    def __missing__(self, byte: int) -> tuple[State, tuple[int, ...]]:
+        move = self[byte] = self.find(self, byte)
+        return move
+
+
+class Transducer:
+    """Encodes pieces byte by byte over lazily built deterministic states."""
 
     def __init__(self, merges: Merges):
         self.merges = merges
+        self.states: dict[tuple, State] = {}
         self._reset()
 
     def _reset(self) -> None:
-        self.states: list[tuple] = [((None, (), b""),)]
-        self.numbers = {self.states[0]: 0}
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-        self.rest: list[tuple[int, ...]] = [()]
+        for state in self.states.values():
+            state.clear()  # states refer to each other
+        self.start = State(((None, (), b""),), (), self._step)
+        self.states = {self.start.prefixes: self.start}
         self.size = 0
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        m = self.merges
-        still_open, ended = [], None
-        for last, waiting, read in self.states[state]:
-            read += bytes((byte,))
-            if ended is None and (token := m.ranks.get(read)) is not None and (last is None or m.stay_apart(last, token)):
+    def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
+        ranks, beginnings, stay_apart = self.merges.ranks, self.merges.beginnings, self.merges.stay_apart
+        still_open, ended, byte = [], None, BYTES[byte]
+        for last, waiting, read in state.prefixes:
+            read += byte
+            if ended is None and (token := ranks.get(read)) is not None and (last is None or stay_apart(last, token)):
                 ended = (token, (*waiting, token), b"")
-            if read in m.beginnings:
+            if read in beginnings:
                 still_open.append((last, waiting, read))
         still_open.append(ended)
-        agreed = os.path.commonprefix([waiting for _, waiting, _ in still_open])
-        key = tuple((last, waiting[len(agreed):], read) for last, waiting, read in still_open)
-        number = self.numbers.get(key)
-        if number is None:
-            number = self.numbers[key] = len(self.states)
-            self.states.append(key)
+        agreed = ended[1]
+        for _, waiting, _ in still_open:
+            while agreed != waiting[: len(agreed)]:
+                agreed = agreed[:-1]
+        if agreed:
+            still_open = [(last, waiting[len(agreed) :], read) for last, waiting, read in still_open]
+        key = tuple(still_open)
+        after = self.states.get(key)
+        if after is None:
+            after = self.states[key] = State(key, key[-1][1], self._step)
             self.size += STATE_BYTES + PREFIX_BYTES * len(key)
-            self.moves.append({})
-            self.rest.append(ended[1][len(agreed):])
-        self.moves[state][byte] = move = (number, tuple(agreed))
-        return move
+        return after, agreed
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
         if self.size > MAX_STATE_BYTES:
             self._reset()
-        state, out = 0, []
+        state, out = self.start, []
         for byte in piece:
-            move = self.moves[state].get(byte)
-            if move is None:
-                move = self._step(state, byte)
-            state, ready = move
+            state, ready = state[byte]
             if ready:
                 out += ready
-        out += self.rest[state]
+        out += state.rest
         return out
 
 
@@ -165,7 +179,7 @@ class Encoder:
         first, *parts = text.split(" ")
         if first != first.strip():
             return self._encode(text)
-        known, out = self.words, self._encode(first)
+        known, out = self.words, self._encode(first) if first else []
         for part in parts:
             ids = known.get(part, 0)
             if ids == 0:

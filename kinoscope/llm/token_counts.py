@@ -25,20 +25,15 @@ MAX_CACHED_SEGMENTS = 400_000
 
 Edit = tuple[int, int, str]  # from, to (exclusive), new text
 
+CUT = re.compile(r" (?=\S)")
 PHONE = re.compile(r"\+?\(?\d[\d ()-]{7,}\d")
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 
 
 def segments(text: str) -> list[str]:
     """The text in parts that are encoded independently of each other."""
-    first, *parts = text.split(" ")
-    out = [first]
-    for part in parts:
-        if part and not part[0].isspace():
-            out.append(" " + part)
-        else:
-            out[-1] += " " + part
-    return out
+    first, *parts = CUT.split(text)
+    return [first, *[" " + part for part in parts]]
 
 
 def contact_edits(text: str) -> list[Edit]:
@@ -50,20 +45,20 @@ def contact_edits(text: str) -> list[Edit]:
     return sorted(found)
 
 
-class TokenCounter:
+class TokenCounter(dict):
     """Counts the tokens of segments, remembering those it has seen."""
 
     def __init__(self, encode: Callable[[str], list[int]]):
-        self.encode, self.known = encode, {}
-
-    def __call__(self, segment: str) -> int:
-        n = self.known.get(segment)
-        if n is None:
-            if len(self.known) >= MAX_CACHED_SEGMENTS:
-                self.known.clear()
-            n = self.known[segment] = len(self.encode(segment)) if segment else 0
+        self.encode = encode
+
+    def __missing__(self, segment: str) -> int:
+        if len(self) >= MAX_CACHED_SEGMENTS:
+            self.clear()
+        n = self[segment] = len(self.encode(segment)) if segment else 0
         return n
 
+    __call__ = dict.__getitem__
+
 
 class CountTree:
     """Sums of characters and tokens over the segments of one text."""
@@ -73,7 +68,7 @@ class CountTree:
         self.width = 1 << max(len(leaves) - 1, 0).bit_length()
         pad = [0] * (self.width - len(leaves))
         self.chars = [0] * self.width + [len(s) for s in leaves] + pad
-        self.tokens = [0] * self.width + [count(s) for s in leaves] + pad
+        self.tokens = [0] * self.width + [*map(count.__getitem__, leaves)] + pad
         for node in range(self.width - 1, 0, -1):
             self._add_up(node)
 
@@ -100,7 +95,7 @@ class CountTree:
         self.encoded += len(parts) if text else 0
         self.leaves[leaf] = text
         node = leaf + self.width
-        self.chars[node], self.tokens[node] = len(text), sum(map(self.count, parts))
+        self.chars[node], self.tokens[node] = len(text), sum(map(self.count.__getitem__, parts))
         while node > 1:
             node //= 2
             self._add_up(node)
@@ -126,7 +121,7 @@ def count_edited(text: str, edits: Iterable[Edit], count: TokenCounter) -> tuple
     leaves = segments(text)
     edits = sorted(edits, reverse=True)  # from the end, so that positions stay valid
     if not edits:
-        total = sum(map(count, leaves))
+        total = sum(map(count.__getitem__, leaves))
         return total, total, len(leaves), 0
     tree = CountTree(leaves, count)
     total, n = tree.total, len(leaves)
