@@ -20,5 +20,5 @@ steps AS (
   FROM (SELECT mal_id, days, count(*) AS finished FROM lengths WHERE finished GROUP BY ALL) f
 )
 SELECT mal_id, days, at_risk, finished,
-  (SELECT 1 - product(1 - e.finished / e.at_risk) FROM steps e WHERE e.mal_id = s.mal_id AND e.days <= s.days) AS finished_share
+  (SELECT 1 - product(1 - e.finished / e.at_risk ORDER BY e.days) FROM steps e WHERE e.mal_id = s.mal_id AND e.days <= s.days) AS finished_share
 FROM steps s
