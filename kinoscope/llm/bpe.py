@@ -1,11 +1,11 @@
 """Byte-level byte-pair encoding of text columns, and decoding.
 
-Encoding replays the merges of a rank file as a transducer. After each byte of a piece
-(one match of the split pattern) it knows the last token of every prefix that a longer
-token could still start from. A token leaves as soon as all those prefixes agree on it, so
-no more bytes are looked ahead than the longest token has. Each combination of open
-prefixes becomes a state when it first occurs; from then on its transitions are table
-lookups. Tables are emptied when they reach a fixed size, so memory stays bounded.
+Encoding doesn't carry out merges one by one. Two tokens stay apart if encoding their bytes
+together gives just these two, which the order of the merges behind them decides. A piece (one
+match of the split pattern) has exactly one sequence of tokens in which all neighbours stay
+apart: its encoding. It is found from the left, longest token first, and no place that leads
+nowhere is tried twice. A process remembers pairs of tokens and the words it has seen, both up
+to a fixed size, so memory stays bounded however many different words there are.
 
 Decoding turns ids back into text with an incremental UTF-8 decoder: a character whose
 bytes are spread over several tokens appears once its last byte has arrived.
@@ -32,13 +32,13 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Rough sizes of what a process remembers: transducer states and the ids of words.
-MAX_STATE_BYTES = 300_000_000
+# What a process remembers at most: pairs of neighbouring tokens, and the ids of words (rough sizes).
+MAX_PAIRS = 300_000
 MAX_WORD_BYTES = 80_000_000
-STATE_BYTES, PREFIX_BYTES, WORD_BYTES, ID_BYTES = 500, 150, 150, 8
+WORD_BYTES, ID_BYTES = 150, 8
+USUAL_BYTES = 4  # where the search for the longest token starts
 ROWS_PER_BATCH = 500
 NEVER = 1 << 62
-BYTES = [bytes((b,)) for b in range(256)]
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -85,71 +85,67 @@ class Merges:
                 return True
 
 
-class State(dict):
-    """A state of the transducer: the next state and the tokens that leave, by byte.
+class Neighbours(dict):
+    """Whether two tokens stay apart, by ``first << 32 | second``; found when first asked for."""
 
-    ``prefixes`` are the open prefixes: per prefix, its last token, its tokens that have not
-    left yet, and the bytes read since. ``rest`` leaves if the piece ends here. Moves are
-    found when they are first asked for."""
-
-    __slots__ = ("prefixes", "rest", "find")
-
-    def __init__(self, prefixes: tuple, rest: tuple[int, ...], find: Callable[[State, int], tuple[State, tuple[int, ...]]]):
-        self.prefixes, self.rest, self.find = prefixes, rest, find
+    def __init__(self, merges: Merges):
+        self.merges = merges
 
-    def __missing__(self, byte: int) -> tuple[State, tuple[int, ...]]:
-        move = self[byte] = self.find(self, byte)
-        return move
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= MAX_PAIRS:
+            self.clear()
+        apart = self[pair] = self.merges.stay_apart(pair >> 32, pair & 0xFFFFFFFF)
+        return apart
 
 
-class Transducer:
-    """Encodes pieces byte by byte over lazily built deterministic states."""
+class PieceEncoder:
+    """Finds the one sequence of tokens of a piece in which all neighbours stay apart."""
 
     def __init__(self, merges: Merges):
-        self.merges = merges
-        self.states: dict[tuple, State] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        for state in self.states.values():
-            state.clear()  # states refer to each other
-        self.start = State(((None, (), b""),), (), self._step)
-        self.states = {self.start.prefixes: self.start}
-        self.size = 0
+        self.ranks, self.apart = merges.ranks, Neighbours(merges)
+        # For each token and each beginning of one: the longest token that it starts with, and its length.
+        self.longest: dict[bytes, tuple[int, int]] = {}
+        for start in sorted(merges.beginnings | merges.ranks.keys()):
+            rank = merges.ranks.get(start)
+            self.longest[start] = self.longest[start[:-1]] if rank is None else (rank, len(start))
 
-    def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        ranks, beginnings, stay_apart = self.merges.ranks, self.merges.beginnings, self.merges.stay_apart
-        still_open, ended, byte = [], None, BYTES[byte]
-        for last, waiting, read in state.prefixes:
-            read += byte
-            if ended is None and (token := ranks.get(read)) is not None and (last is None or stay_apart(last, token)):
-                ended = (token, (*waiting, token), b"")
-            if read in beginnings:
-                still_open.append((last, waiting, read))
-        still_open.append(ended)
-        agreed = ended[1]
-        for _, waiting, _ in still_open:
-            while agreed != waiting[: len(agreed)]:
-                agreed = agreed[:-1]
-        if agreed:
-            still_open = [(last, waiting[len(agreed) :], read) for last, waiting, read in still_open]
-        key = tuple(still_open)
-        after = self.states.get(key)
-        if after is None:
-            after = self.states[key] = State(key, key[-1][1], self._step)
-            self.size += STATE_BYTES + PREFIX_BYTES * len(key)
-        return after, agreed
+    def _shorter(self, piece: bytes, at: int, end: int) -> tuple[int, int]:
+        """The longest token from ``at`` that ends before ``end``, and its length: 0 if there is none."""
+        return self.longest[piece[at : end - 1]] if end - 1 > at else (-1, 0)
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
-        if self.size > MAX_STATE_BYTES:
-            self._reset()
-        state, out = self.start, []
-        for byte in piece:
-            state, ready = state[byte]
-            if ready:
-                out += ready
-        out += state.rest
+        if (whole := self.ranks.get(piece)) is not None:
+            return [whole]
+        longest, apart, size = self.longest.get, self.apart, len(piece)
+        at, last = 0, -1
+        out: list[int] = []
+        starts: list[int] = []
+        dead_ends: set[int] = set()
+        while at < size:
+            # Beginnings of a beginning are known too, so the search can start in the middle.
+            reach = at + USUAL_BYTES
+            found = longest(piece[at:reach])
+            if found is None:
+                while found is None:
+                    reach -= 1
+                    found = longest(piece[at:reach])
+            else:
+                while reach < size and (more := longest(piece[at : reach + 1])) is not None:
+                    reach += 1
+                    found = more
+            token, length = found
+            while at + length in dead_ends or (last >= 0 and not apart[last << 32 | token]):
+                token, length = self._shorter(piece, at, at + length)
+                while not length:
+                    # Nothing fits here, so the token before has to be a shorter one.
+                    dead_ends.add(at)
+                    out.pop()
+                    end, at, last = at, starts.pop(), out[-1] if out else -1
+                    token, length = self._shorter(piece, at, end)
+            out.append(token)
+            starts.append(at)
+            at, last = at + length, token
         return out
 
 
@@ -158,15 +154,16 @@ class Encoder:
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self.merges = Merges(rank_file)
-        self.transducer = Transducer(self.merges)
+        self.encode_piece = PieceEncoder(self.merges).encode
         self.pieces = regex.compile(pattern).findall
         self.words: dict[str, tuple[int, ...] | None] = {}
         self.size = 0
 
-    def _encode(self, text: str) -> list[int]:
+    def encode_anew(self, text: str) -> list[int]:
+        """The ids of a text, without looking up or remembering its words."""
         out: list[int] = []
         for piece in self.pieces(text):
-            out += self.transducer.encode(piece.encode("utf-8", "replace"))
+            out += self.encode_piece(piece.encode("utf-8", "replace"))
         return out
 
     def encode(self, text: str) -> list[int]:
@@ -178,18 +175,18 @@ class Encoder:
         a text is encoded in one go."""
         first, *parts = text.split(" ")
         if first != first.strip():
-            return self._encode(text)
-        known, out = self.words, self._encode(first) if first else []
+            return self.encode_anew(text)
+        known, out = self.words, self.encode_anew(first) if first else []
         for part in parts:
             ids = known.get(part, 0)
             if ids == 0:
                 if self.size >= MAX_WORD_BYTES:
                     known.clear()
                     self.size = 0
-                ids = known[part] = tuple(self._encode(" " + part)) if part and part == part.strip() else None
+                ids = known[part] = tuple(self.encode_anew(" " + part)) if part and part == part.strip() else None
                 self.size += WORD_BYTES + len(part) + ID_BYTES * len(ids or ())
             if ids is None:
-                return self._encode(text)
+                return self.encode_anew(text)
             out += ids
         return out
 

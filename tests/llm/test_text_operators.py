@@ -7,6 +7,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -158,6 +159,34 @@ def test_encoding_equals_the_public_library(docs, texts):
         assert r["token_ids"] == public.encode_ordinary(text) and r["decoded"] == text
 
 
+def plain_merges(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Byte-pair encoding as defined: the lowest-ranked pair merges first, from left to right."""
+    parts = [piece[i : i + 1] for i in range(len(piece))]
+    while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+        i = min(found)[1]
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+    return [ranks[p] for p in parts]
+
+
+def test_encoding_equals_merging_pair_by_pair():
+    encoder, rng = bpe.encoder_for(bpe.read_ranks()), random.Random(8)
+    for letters in ("ab", "aeinrst", " =-", "\n\t ", "abcdefghijklmnopqrstuvwxyzéö", "0123456789", "日本語ａ"):
+        for _ in range(300):
+            piece = "".join(rng.choice(letters) for _ in range(rng.randint(1, 40))).encode()
+            assert encoder.encode_piece(piece) == plain_merges(piece, encoder.merges.ranks), piece
+
+
+def test_encoder_stays_small_over_many_different_words():
+    """Words made up for the test, each new to the encoder."""
+    encoder, rng = bpe.Encoder(bpe.read_ranks()), random.Random(8)
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(20_000))
+    tracemalloc.start()
+    encoder.encode(text)
+    grown = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert grown < 30e6
+
+
 def test_stream_decoder_holds_back_unfinished_characters():
     decoder = bpe.StreamDecoder({0: "é".encode()[:1], 1: "é".encode()[1:]})
     assert [decoder.feed([0]), decoder.feed([1]), decoder.feed([], True)] == ["", "é", ""]
