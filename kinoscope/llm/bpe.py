@@ -156,11 +156,14 @@ class Encoder:
         self.merges = Merges(rank_file)
         self.encode_piece = PieceEncoder(self.merges).encode
         self.pieces = regex.compile(pattern).findall
+        self.keeps_words = pattern == SPLIT_PATTERN
         self.words: dict[str, tuple[int, ...] | None] = {}
         self.size = 0
 
     def encode_anew(self, text: str) -> list[int]:
         """The ids of a text, without looking up or remembering its words."""
+        if self.keeps_words and text[1:].isalpha() and text[0] == " " and text.isascii():
+            return self.encode_piece(text.encode())  # a blank and letters are one piece
         out: list[int] = []
         for piece in self.pieces(text):
             out += self.encode_piece(piece.encode("utf-8", "replace"))

@@ -187,6 +187,14 @@ def test_encoder_stays_small_over_many_different_words():
     assert grown < 30e6
 
 
+def test_plain_words_need_no_splitting():
+    encoder, split = bpe.Encoder(bpe.read_ranks()), []
+    pieces, encoder.pieces = encoder.pieces, lambda text: split.append(text) or pieces(text)
+    ids = encoder.encode("It rained stones, didn't it")
+    assert split == ["It", " stones,", " didn't"]
+    assert b"".join(map(encoder.merges.tokens.get, ids)) == b"It rained stones, didn't it"
+
+
 def test_stream_decoder_holds_back_unfinished_characters():
     decoder = bpe.StreamDecoder({0: "é".encode()[:1], 1: "é".encode()[1:]})
     assert [decoder.feed([0]), decoder.feed([1]), decoder.feed([], True)] == ["", "é", ""]
