@@ -60,6 +60,11 @@ class TokenCounter(dict):
     __call__ = dict.__getitem__
 
 
+def counter_for(rank_file: bytes) -> TokenCounter:
+    """A counter for a rank file. It remembers segments itself, so the encoder needn't."""
+    return TokenCounter(encoder_for(rank_file).encode_anew)
+
+
 class CountTree:
     """Sums of characters and tokens over the segments of one text."""
 
@@ -142,7 +147,7 @@ def edited_counts(
     names = ["doc_id", "n_tokens", "n_edits", "n_tokens_after", "n_segments", "n_encoded_again"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = TokenCounter(encoder_for(shared.value).encode)
+        count = counter_for(shared.value)
         for batch in batches:
             rows = []
             for value in batch.column(1):

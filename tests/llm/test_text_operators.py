@@ -211,6 +211,14 @@ def test_counts_after_edits_equal_a_fresh_count():
         assert (before, after) == (len(encode(text)), len(encode(text[:a] + new + text[b:])))
 
 
+def test_counting_remembers_each_segment_once():
+    ranks = bpe.read_ranks()
+    remembered = bpe.encoder_for(ranks).words
+    before, text = len(remembered), "rain on qwzx stones"
+    assert token_counts.counter_for(ranks)(text) == len(bpe.Encoder(ranks).encode(text))
+    assert len(remembered) == before and "qwzx" not in remembered
+
+
 def test_top_k_against_all_products(spark):
     find_package(spark)
     rng = np.random.default_rng(1)
